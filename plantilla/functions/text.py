@@ -9,11 +9,13 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 _BLANKS = re.compile(r"\s+")
 
@@ -32,18 +34,31 @@ def _name_key(s: str | None) -> str | None:
     return _BLANKS.sub(" ", stripped.lower().strip())
 
 
-@pandas_udf("string")
-def nfc_lower_trim(s: pd.Series) -> pd.Series:
-    """Trim blanks, compose to Unicode NFC and lower-case."""
+def _nfc_series(s: pd.Series) -> pd.Series:
     return s.map(_nfc_key)
 
 
-@pandas_udf("string")
-def name_key(s: pd.Series) -> pd.Series:
-    """NFKD, drop combining marks, lower-case, trim and collapse inner blanks."""
+def _name_series(s: pd.Series) -> pd.Series:
     return s.map(_name_key)
 
 
+@lru_cache(maxsize=None)
+def _udf(fn):
+    # Built on first use on the driver, so importing this module on an
+    # executor creates no UDF object.
+    return pandas_udf(fn, StringType())
+
+
+def nfc_lower_trim(c: Column) -> Column:
+    """Trim blanks, compose to Unicode NFC and lower-case."""
+    return _udf(_nfc_series)(c)
+
+
+def name_key(c: Column) -> Column:
+    """NFKD, drop combining marks, lower-case, trim and collapse inner blanks."""
+    return _udf(_name_series)(c)
+
+
 def normalised_category(df: DataFrame, column: str, out: str) -> DataFrame:
     """Add ``out`` = nfc_lower_trim(``column``) computed once per distinct value.
 
