@@ -1,0 +1,5 @@
+WITH cur_emp AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY employee_id ORDER BY extracted_at DESC) AS rn FROM employees) WHERE rn = 1)
+SELECT lower(trim(email)) AS email_key, CAST(count(*) AS BIGINT) AS employees, list_sort(list(employee_id)) AS employee_ids
+FROM cur_emp WHERE email IS NOT NULL GROUP BY 1 HAVING count(*) >= 2
