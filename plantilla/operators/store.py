@@ -77,20 +77,20 @@ class TableStore:
     def _new_path(self, table: str) -> str:
         return f"{self.root}/{table}/{uuid.uuid4().hex}"
 
-    def replace(self, table: str, df: DataFrame, run_ts=None, added: int = 0, closed: int = 0) -> str:
+    def replace(self, table: str, df: DataFrame, run_ts=None, added: int = 0, closed: int = 0, commit: bool | None = None) -> str:
         """Write ``df`` as the next whole version of ``table`` and switch readers to it."""
         path = self._new_path(table)
         df.write.parquet(path)
         self.record(table, "replace", path, run_ts, added, closed)
-        if run_ts is None:
+        if commit or (commit is None and run_ts is None):
             self.commit()
         return path
 
-    def append(self, table: str, df: DataFrame, run_ts=None, added: int = 0) -> str:
+    def append(self, table: str, df: DataFrame, run_ts=None, added: int = 0, commit: bool | None = None) -> str:
         path = self._new_path(table)
         df.write.parquet(path)
         self.record(table, "append", path, run_ts, added, 0)
-        if run_ts is None:
+        if commit or (commit is None and run_ts is None):
             self.commit()
         return path
 
@@ -99,16 +99,24 @@ class TableStore:
         self.record("_run", "run", None, run_ts, 0, 0)
         self.commit()
 
+    def mark_batch(self, batch_id: int) -> None:
+        """Record a finished stream micro-batch and commit what it staged."""
+        self.record("_batch", "batch", None, None, batch_id, 0)
+        self.commit()
+
+    def finished_batches(self) -> set:
+        return {r.rows_added for r in self.commits() if r.kind == "batch"}
+
     def finished_runs(self) -> set:
         return {r.run_ts for r in self.commits() if r.kind == "run"}
 
 
     def exists(self, table: str) -> bool:
-        return any(r.table_name == table for r in self.commits() if r.kind != "run")
+        return any(r.table_name == table for r in self.commits() if r.kind in ("replace", "append"))
 
     def read(self, table: str, schema: StructType) -> DataFrame:
         """Current contents of ``table``; an empty typed frame before the first commit."""
-        rows = [r for r in self.commits() if r.table_name == table and r.kind != "run"]
+        rows = [r for r in self.commits() if r.table_name == table and r.kind in ("replace", "append")]
         replaces = [r for r in rows if r.kind == "replace" and r.path]
         if replaces:
             return self.spark.read.schema(schema).parquet(replaces[-1].path)

@@ -227,9 +227,16 @@ class Warehouse:
     STEPS = ("dim_date", "dim_office", "dim_department", "dim_employee",
              "fact_absences", "fact_reviews", "fact_training")
 
-    def __init__(self, spark: SparkSession, base_dir: str, root: str | None = None, match_on: str = "version"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        base_dir: str,
+        root: str | None = None,
+        match_on: str = "version",
+        layout: str = "tables",
+    ):
         self.spark = spark
-        self.src = SourceTables(spark, base_dir)
+        self.src = SourceTables(spark, base_dir, layout)
         self.store = TableStore(spark, root or fresh_store_root(spark, "warehouse"))
         self.match_on = match_on
         self._fact_ids: dict[str, int] = {}
@@ -249,8 +256,12 @@ class Warehouse:
         return self.store.read("dim_date", schema)
 
     # -- one run --------------------------------------------------------------
-    def refresh(self, run_ts: dt.datetime) -> None:
-        """Apply one run; a finished run is skipped, a stopped one resumed."""
+    def refresh(self, run_ts: dt.datetime, steps: tuple[str, ...] | None = None) -> None:
+        """Apply one run; a finished run is skipped, a stopped one redone.
+
+        ``steps`` limits the run to some tables (in warehouse order), for
+        loads that keep only part of the warehouse.
+        """
         if run_ts in self.store.finished_runs():
             return
         latest = self.store.latest_valid_from(list(DIMENSIONS))
@@ -261,6 +272,8 @@ class Warehouse:
         # the manifest only when mark_run appends the run's manifest file.  A
         # run stopped half-way left only unreferenced folders and is redone.
         for step in self.STEPS:
+            if steps is not None and step not in steps:
+                continue
             if step == "dim_date":
                 self._calendar(run_ts, first_run)
             elif step in DIMENSIONS:
@@ -403,7 +416,7 @@ class _RestrictedSources(SourceTables):
     """Source tables limited to rows extracted at or before ``until``."""
 
     def __init__(self, src: SourceTables, until):
-        super().__init__(src.spark, src.base_dir)
+        super().__init__(src.spark, src.base_dir, src.layout)
         self.until = until
 
     def raw(self, name: str) -> DataFrame:

@@ -17,14 +17,25 @@ from plantilla.functions.dates import inclusive_days
 from plantilla.sources.schemas import EXTRACT_LOGS, SOURCE_KEYS, SOURCE_SCHEMAS
 
 
-def read_source(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+def source_path(base_dir: str, name: str, layout: str = "tables") -> str:
+    """Where a table lives: ``<base>/<name>.parquet`` for tables, ``<base>/<name>/*`` for a landing folder
+    holding one sub-folder per extract."""
+    base = base_dir.rstrip("/")
+    if layout == "tables":
+        return f"{base}/{name}.parquet"
+    if layout == "landing":
+        return f"{base}/{name}/*"
+    raise ValueError(f"unknown layout {layout!r}")
+
+
+def read_source(spark: SparkSession, base_dir: str, name: str, layout: str = "tables") -> DataFrame:
     """Read one source table with its declared schema, in declared column order.
 
     A column stored with an incompatible type fails the read instead of being
     silently reinterpreted.
     """
     schema = SOURCE_SCHEMAS[name]
-    return spark.read.schema(schema).parquet(f"{base_dir.rstrip('/')}/{name}.parquet").select(schema.fieldNames())
+    return spark.read.schema(schema).parquet(source_path(base_dir, name, layout)).select(schema.fieldNames())
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
@@ -65,12 +76,13 @@ def is_completed(status: str = "status") -> Column:
 class SourceTables:
     """Typed access to the eight source tables under ``base_dir`` and their current states."""
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str, layout: str = "tables"):
         self.spark = spark
         self.base_dir = base_dir
+        self.layout = layout
 
     def raw(self, name: str) -> DataFrame:
-        return read_source(self.spark, self.base_dir, name)
+        return read_source(self.spark, self.base_dir, name, self.layout)
 
     def current(self, name: str) -> DataFrame:
         """Latest extracted state per record; plain tables are returned as they are."""
