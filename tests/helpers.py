@@ -29,9 +29,13 @@ def employee(eid, at, salary="100.00", dept="D1", office="O1", manager=None, gen
             Decimal(salary), manager, office, at)
 
 
-def absence(aid, eid, start, end, at, kind="Enfermedad", justified=True, recorded=None, total=None):
+_AT_EXTRACT = object()
+
+
+def absence(aid, eid, start, end, at, kind="Enfermedad", justified=True, recorded=_AT_EXTRACT, total=None):
     days = (end - start).days + 1 if end is not None else None
-    return (aid, eid, kind, start, end, total if total is not None else days, justified, None, recorded or at, at)
+    rec = at if recorded is _AT_EXTRACT else recorded
+    return (aid, eid, kind, start, end, total if total is not None else days, justified, None, rec, at)
 
 
 def review(rid, eid, when, score, at, reviewer="E9"):
