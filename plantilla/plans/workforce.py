@@ -244,3 +244,40 @@ def surrogate_keys(spark: SparkSession, base_dir: str, start_after: int = 0) ->
     """Dense surrogate keys for current employees in natural key order, after ``start_after``."""
     ids = SourceTables(spark, base_dir).raw("employees").select("employee_id").filter(F.col("employee_id").isNotNull()).distinct()
     return assign_keys(ids, ["employee_id"], "employee_sk", start=start_after).select("employee_id", "employee_sk")
+
+
+def employee_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per current employee: absences, latest review and training counts.
+
+    Each source is reduced to one row per employee before the joins, so the
+    joins are one-to-one on ``employee_id``.
+    """
+    from plantilla.sources.extracts import is_completed
+
+    src = SourceTables(spark, base_dir)
+    absences = src.spells.groupBy("employee_id").agg(
+        F.count(F.lit(1)).alias("absences"), F.sum("days").alias("absence_days")
+    )
+    latest = src.reviews.groupBy("employee_id").agg(
+        F.max_by(F.struct("review_date", "score"), F.struct("review_date", "review_id")).alias("_r")
+    )
+    done = is_completed()
+    training = src.current("enrollments").groupBy("employee_id").agg(
+        F.sum(done.cast("long")).alias("courses_completed"), F.sum((~done).cast("long")).alias("courses_open")
+    )
+    j = (
+        src.employees.select("employee_id", "department_id", "office_code")
+        .join(absences, "employee_id", "left")
+        .join(latest, "employee_id", "left")
+        .join(training, "employee_id", "left")
+    )
+    zero = F.lit(0).cast("long")
+    return j.select(
+        "employee_id", "department_id", "office_code",
+        F.coalesce(F.col("absences").cast("long"), zero).alias("absences"),
+        F.coalesce(F.col("absence_days").cast("long"), zero).alias("absence_days"),
+        F.col("_r.review_date").alias("last_review_date"),
+        F.col("_r.score").alias("last_score"),
+        F.coalesce(F.col("courses_completed"), zero).alias("courses_completed"),
+        F.coalesce(F.col("courses_open"), zero).alias("courses_open"),
+    )
