@@ -5,8 +5,9 @@ iteration.  Each iteration is one join of the still-open walks against the
 (member, parent) table, so the number of Spark jobs follows the depth of the
 tree, not its size.  Walks end when they reach a member without a parent
 ('ok'), a parent that is not a member ('broken') or a member already on the
-path ('cycle').  Finished walks are set aside; open ones are checkpointed
-each iteration so the lineage stays short.
+path ('cycle').  Finished walks are set aside; open ones are persisted
+with each iteration and checkpointed every few iterations, so no step
+recomputes earlier ones and the lineage stays short.
 """
 
 from __future__ import annotations
@@ -19,7 +20,13 @@ from plantilla.operators.keys import require_checkpoint_dir
 CHAIN_COLUMNS = ["employee_id", "status", "depth", "top_id", "chain"]
 
 
-def walk_to_top(members: DataFrame, node: str = "employee_id", parent: str = "manager_id", max_steps: int = 10_000) -> DataFrame:
+def walk_to_top(
+    members: DataFrame,
+    node: str = "employee_id",
+    parent: str = "manager_id",
+    max_steps: int = 10_000,
+    checkpoint_every: int = 4,
+) -> DataFrame:
     """Per member: status, depth, top member and the chain of parents visited.
 
     ``chain`` starts with the direct parent and ends at the top, the unknown
@@ -35,8 +42,8 @@ def walk_to_top(members: DataFrame, node: str = "employee_id", parent: str = "ma
         F.array().cast("array<string>").alias("chain"),
     )
     done: list[DataFrame] = []
-    for _ in range(max_steps):
-        walks = walks.checkpoint(eager=True)
+    for step in range(max_steps):
+        walks = walks.checkpoint(eager=True) if step % checkpoint_every == 0 else walks.persist()
         top = walks.filter(F.col("_next").isNull())
         done.append(top.select(
             "employee_id", F.lit("ok").alias("status"), F.size("chain").cast("int").alias("depth"),

@@ -127,13 +127,14 @@ def scd2_merge(
     return MergeResult(kept.select(order).unionByName(inserts.select(order)), added, totals["closed"])
 
 
-def scd2_history(log: DataFrame, spec: DimensionSpec, ts: str = "extracted_at") -> DataFrame:
+def scd2_history(log: DataFrame, spec: DimensionSpec, ts: str = "extracted_at", with_keys: bool = True) -> DataFrame:
     """Replay an extract log as if ``scd2_merge`` ran at every extract time.
 
     Each key's distinct states (at most one per extract, so a bounded count
     per key) are compared with the previous state; the windows are
     partitioned by the natural key.  Two different rows for one key at one
-    extract time raise, as a single load would.
+    extract time raise, as a single load would.  ``with_keys=False`` leaves
+    the surrogate key NULL for readers that only need the versions.
     """
     key, sk = spec.natural_key, spec.surrogate_key
     rows = spec.typed(log.select(key, *spec.attributes, ts)).dropDuplicates()
@@ -152,6 +153,8 @@ def scd2_history(log: DataFrame, spec: DimensionSpec, ts: str = "extracted_at")
         .withColumn("is_current", F.col("valid_to").isNull())
         .select(key, *spec.attributes, "valid_from", "valid_to", "is_current")
     )
+    if not with_keys:
+        return versions.withColumn(sk, F.lit(None).cast("long")).select(spec.column_order())
     keyed = assign_keys(versions, ["valid_from", key], sk, ordered=False)
     return keyed.select(spec.column_order())
 

@@ -94,6 +94,14 @@ class TableStore:
             self.commit()
         return path
 
+    def append_partitioned(self, table: str, df: DataFrame, column: str) -> str:
+        """Append ``df`` as a new folder partitioned by ``column`` and commit it."""
+        path = self._new_path(table)
+        df.write.partitionBy(column).parquet(path)
+        self.record(table, "append", path, None, 0, 0)
+        self.commit()
+        return path
+
     def mark_run(self, run_ts) -> None:
         """Record a finished run and commit everything it staged."""
         self.record("_run", "run", None, run_ts, 0, 0)

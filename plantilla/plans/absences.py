@@ -253,7 +253,7 @@ def approx_distinct_absent_employees(spark: SparkSession, base_dir: str) -> Data
 def as_of_fact_binding(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bind each absence to the employee version valid on its start date (first version open to the past)."""
     src = SourceTables(spark, base_dir)
-    versions = W.dimension_history(src, "dim_employee").select(
+    versions = W.dimension_history(src, "dim_employee", with_keys=False).select(
         "employee_id", "valid_from", "valid_to", "department_id", "office_code"
     )
     spells = src.spells.select("absence_id", "employee_id", "start_date")
@@ -272,8 +272,8 @@ def as_of_fact_binding(spark: SparkSession, base_dir: str) -> DataFrame:
 def duplicate_fact_inflation(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many absence facts per employee repeat an already stored (date, type, days) key."""
     src = SourceTables(spark, base_dir)
-    dim = W.dimension_history(src, "dim_employee")
-    facts = W.absence_fact_history(src, dim)
+    dim = W.dimension_history(src, "dim_employee", with_keys=False)
+    facts = W.absence_fact_history(src, dim, with_ids=False)
     return (
         facts.groupBy("employee_id")
         .agg(

@@ -150,9 +150,10 @@ def _bind_employee(batch: DataFrame, versions: DataFrame) -> DataFrame:
 # Backfill: whole history in one pass.
 # --------------------------------------------------------------------------
 
-def dimension_history(src: SourceTables, name: str) -> DataFrame:
+def dimension_history(src: SourceTables, name: str, with_keys: bool = True) -> DataFrame:
+    """The dimension after replaying every extract; without keys its surrogate key column is NULL."""
     table, spec, order = DIMENSIONS[name]
-    return scd2_history(src.raw(table), spec).select(dimension_columns(spec, order))
+    return scd2_history(src.raw(table), spec, with_keys=with_keys).select(dimension_columns(spec, order))
 
 
 def _employee_versions(dim_employee: DataFrame) -> DataFrame:
@@ -161,7 +162,9 @@ def _employee_versions(dim_employee: DataFrame) -> DataFrame:
     )
 
 
-def absence_fact_history(src: SourceTables, dim_employee: DataFrame, match_on: str = "version") -> DataFrame:
+def absence_fact_history(
+    src: SourceTables, dim_employee: DataFrame, match_on: str = "version", with_ids: bool = True
+) -> DataFrame:
     states = state_intervals(src.raw("absences"), ["absence_id"])
     batch = valid_spells(states).select(
         "absence_id", "employee_id", "_from", "_to", F.col("start_date").alias("date"), "absence_type",
@@ -174,6 +177,8 @@ def absence_fact_history(src: SourceTables, dim_employee: DataFrame, match_on: s
         F.col("_seg").alias("loaded_at"),
     )
     firsts = first_appearance(facts, match_key("fact_absences", match_on), "loaded_at")
+    if not with_ids:
+        return firsts.withColumn("fact_id", F.lit(None).cast("long")).select(FACT_COLUMNS["fact_absences"])
     keyed = assign_keys(firsts, ["loaded_at", "absence_id"], "fact_id", ordered=False)
     return keyed.select(FACT_COLUMNS["fact_absences"])
 
