@@ -355,25 +355,32 @@ class Warehouse:
             self.refresh(run_ts)
         return self.report()
 
-    def backfill(self, runs: list[dt.datetime]) -> None:
+    def backfill(self, runs: list[dt.datetime], steps: tuple[str, ...] | None = None) -> None:
         """Load the whole history for ``runs`` at once into an empty store.
 
         Dimensions and facts come from the replay functions; each run's
         report row is derived from them (versions opened and closed at the
         run, facts loaded at it), and everything is committed together with
-        the runs marked finished.
+        the runs marked finished.  ``steps`` limits the tables as in
+        ``refresh``; ``runs`` must then be every extract time of the sources
+        those steps read.
         """
         if self.store.exists("dim_date") or self.store.finished_runs():
             raise ValueError("backfill needs an empty warehouse")
         if not runs:
             return
+        steps = tuple(s for s in self.STEPS if steps is None or s in steps)
         last = runs[-1]
         src = _RestrictedSources(self.src, last)
         first = runs[0]
-        days = calendar(self.spark, CALENDAR_START, CALENDAR_END)
-        self.store.append("dim_date", days, first, days.count())
+        if "dim_date" in steps:
+            days = calendar(self.spark, CALENDAR_START, CALENDAR_END)
+            self.store.append("dim_date", days, first, days.count())
         stats: dict[tuple, tuple[int, int]] = {}
+        employees = None
         for name in DIMENSIONS:
+            if name not in steps:
+                continue
             dim = dimension_history(src, name)
             path = self.store.replace(name, dim, last, 0, 0)
             dim = self.spark.read.parquet(path)
@@ -389,6 +396,10 @@ class Warehouse:
             "fact_training": lambda: training_fact_history(src, employees),
         }
         for name, build in builders.items():
+            if name not in steps:
+                continue
+            if employees is None:
+                raise ValueError("fact steps need the dim_employee step")
             path = self.store.append(name, build(), last, 0)
             loaded = {r[0]: r[1] for r in self.spark.read.parquet(path).groupBy("loaded_at").count().collect()}
             for run_ts in runs:
@@ -402,12 +413,14 @@ class Warehouse:
             if r.table_name == "dim_date":
                 self.store.record(r.table_name, r.kind, r.path, first, r.rows_added, 0)
         for run_ts in runs:
-            for name in self.STEPS[1:]:
+            for name in steps:
+                if name == "dim_date":
+                    continue
                 added, closed_n = stats[(run_ts, name)]
                 path = next(b.path for b in bulk if b.table_name == name) if run_ts == last else None
                 kind = "replace" if name in DIMENSIONS else "append"
                 self.store.record(name, kind, path if (kind == "append" or run_ts == last) else None, run_ts, added, closed_n)
-            if run_ts != first:
+            if run_ts != first and "dim_date" in steps:
                 self.store.record("dim_date", "append", None, run_ts, 0, 0)
             self.store.record("_run", "run", None, run_ts, 0, 0)
         self.store.commit()
