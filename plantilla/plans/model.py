@@ -73,8 +73,8 @@ def review_features(src: SourceTables, rows: DataFrame) -> DataFrame:
         F.avg(F.when(done, F.col("score").cast("double"))).alias("training_mean"),
     )
     emp = latest_state(_before_cutoff(src.raw("employees")), ["employee_id"])
-    # positions is a fixed-size catalogue
-    pos = F.broadcast(src.positions.select("position_id", "min_salary", "max_salary"))
+    # The planner broadcasts the position catalogue when its measured size is under the threshold.
+    pos = src.positions.select("position_id", "min_salary", "max_salary")
     staff = emp.join(pos, "position_id", "left").select(
         "employee_id",
         F.col("salary").cast("double").alias("salary"),

@@ -221,8 +221,8 @@ def duplicate_person_candidates(spark: SparkSession, base_dir: str) -> DataFrame
 def salary_band_compliance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current employees paid outside their position's band, with the deviation."""
     src = SourceTables(spark, base_dir)
-    # positions is a fixed-size catalogue, so broadcasting it is bounded.
-    pos = F.broadcast(src.positions.select("position_id", "min_salary", "max_salary"))
+    # The planner broadcasts the position catalogue when its measured size is under the threshold.
+    pos = src.positions.select("position_id", "min_salary", "max_salary")
     j = src.employees.select("employee_id", "position_id", "salary").join(pos, "position_id")
     out = j.filter((F.col("salary") < F.col("min_salary")) | (F.col("salary") > F.col("max_salary")))
     dev = F.when(F.col("salary") > F.col("max_salary"), F.col("salary") - F.col("max_salary")).otherwise(
