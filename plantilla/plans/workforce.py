@@ -189,32 +189,55 @@ def manager_cycles(spark: SparkSession, base_dir: str) -> DataFrame:
     return cycles_from_walks(walk_to_top(emp))
 
 
+# Most ids one e-mail row lists; a larger group is split over several rows.
+MAX_IDS_PER_ROW = 1000
+
+
 def email_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """E-mail addresses shared by several current employees, ignoring case and outer blanks."""
+    """E-mail addresses shared by several current employees, ignoring case and outer blanks.
+
+    One row per shared address listing its employees in ascending order.  An
+    address held by more than ``MAX_IDS_PER_ROW`` employees is listed over
+    several rows (ids split by hash, each list sorted, ``employees`` the whole
+    count), so no single row or task has to gather an unbounded group.
+    """
     emp = SourceTables(spark, base_dir).employees.filter(F.col("email").isNotNull())
     keyed = emp.select(F.lower(F.trim("email")).alias("email_key"), "employee_id")
-    return (
-        keyed.groupBy("email_key")
-        .agg(F.count(F.lit(1)).cast("long").alias("employees"), F.array_sort(F.collect_list("employee_id")).alias("employee_ids"))
+    shared = (
+        keyed.groupBy("email_key").agg(F.count(F.lit(1)).cast("long").alias("employees"))
         .filter(F.col("employees") >= 2)
+        .withColumn("_parts", F.ceil(F.col("employees") / F.lit(MAX_IDS_PER_ROW)))
+    )
+    members = keyed.join(shared, "email_key").withColumn("_part", F.pmod(F.xxhash64("employee_id"), F.col("_parts")))
+    return (
+        members.groupBy("email_key", "employees", "_part")
+        .agg(F.array_sort(F.collect_list("employee_id")).alias("employee_ids"))
+        .select("email_key", "employees", "employee_ids")
     )
 
 
 def duplicate_person_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Pairs of current employees with equal birth date and equal normalised names."""
+    """Current employees who may be the same person: equal birth date and equal normalised names.
+
+    Each group of look-alikes is reported as links from its smallest
+    employee id to every other member (``employee_a < employee_b``): a group
+    of n gives n - 1 rows, so a large group costs linear work, never all
+    pairs.  For a group of two this is the pair itself; larger groups'
+    other pairs follow by transitivity.
+    """
     emp = SourceTables(spark, base_dir).employees
+    group = ["birth_date", "_f", "_l"]
     keyed = emp.select(
         "employee_id", "birth_date", name_key(F.col("first_name")).alias("_f"), name_key(F.col("last_name")).alias("_l")
     ).filter(F.col("birth_date").isNotNull() & F.col("_f").isNotNull() & F.col("_l").isNotNull())
-    a, b = keyed.alias("a"), keyed.alias("b")
-    cond = (
-        (F.col("a.birth_date") == F.col("b.birth_date"))
-        & (F.col("a._f") == F.col("b._f"))
-        & (F.col("a._l") == F.col("b._l"))
-        & (F.col("a.employee_id") < F.col("b.employee_id"))
+    heads = (
+        keyed.groupBy(*group)
+        .agg(F.min("employee_id").alias("employee_a"), F.count(F.lit(1)).alias("_n"))
+        .filter(F.col("_n") >= 2)
+        .drop("_n")
     )
-    return a.join(b, cond).select(
-        F.col("a.employee_id").alias("employee_a"), F.col("b.employee_id").alias("employee_b"), F.col("a.birth_date").alias("birth_date")
+    return keyed.join(heads, group).filter(F.col("employee_id") != F.col("employee_a")).select(
+        "employee_a", F.col("employee_id").alias("employee_b"), "birth_date"
     )
 
 
