@@ -29,6 +29,11 @@ def assign_keys(
     num_partitions: int | None = None,
     ordered: bool = True,
 ) -> DataFrame:
+    """Add ``name`` = start + 1-based rank of each row in ``order_by`` order.
+
+    With a unique order key the keys are the same at any partitioning and
+    input order, and run start+1 .. start+n without gaps.
+    """
     return assign_keys_counted(df, order_by, name, start, num_partitions, ordered=ordered)[0]
 
 
@@ -49,11 +54,6 @@ def assign_keys_counted(
     sorted by ``order_by``), which saves the range-partitioning pass; use it
     where key values are free, such as fact ids and version keys.
     """
-    """Add ``name`` = start + 1-based rank of each row in ``order_by`` order.
-
-    With a unique order key the keys are the same at any partitioning and
-    input order, and run start+1 .. start+n without gaps.
-    """
     require_checkpoint_dir(df)
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -89,3 +89,34 @@ def max_key(df: DataFrame, name: str) -> int:
     """Largest stored key, 0 for an empty table."""
     v = df.agg(F.max(name)).first()[0]
     return int(v) if v is not None else 0
+
+
+def with_previous(
+    df: DataFrame,
+    partition_by: list[str],
+    order_by: list[str],
+    columns: list[str],
+    prefix: str = "previous_",
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Add ``prefix + c`` = the previous row's ``c`` within each ``partition_by`` group, in ``order_by`` order.
+
+    The result equals ``lag(c)`` over a window partitioned by the group, but
+    no group has to fit in one task: rows get a gapless global sequence
+    number from range partitioning on (group, order), which spreads a hot
+    group over many partitions, and each row meets its predecessor through an
+    equi-join on that unique number.  The order should be unique per group.
+    """
+    seq = assign_keys(df, [*partition_by, *order_by], "_seq", num_partitions=num_partitions)
+    prev = seq.select(
+        (F.col("_seq") + 1).alias("_seq"),
+        *[F.col(k).alias(f"_prev_key_{i}") for i, k in enumerate(partition_by)],
+        *[F.col(c).alias(f"{prefix}{c}") for c in columns],
+    )
+    same = F.lit(True)
+    for i, k in enumerate(partition_by):
+        same = same & F.col(k).eqNullSafe(F.col(f"_prev_key_{i}"))
+    return seq.join(prev, "_seq", "left").select(
+        *df.columns, *[F.when(same, F.col(f"{prefix}{c}")).alias(f"{prefix}{c}") for c in columns]
+    )
+

@@ -6,9 +6,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plantilla.operators.keys import with_previous
 from plantilla.sources.extracts import SourceTables
 
 REVIEW_YEAR = 2024
@@ -38,9 +39,11 @@ def mean_review_score_by_department(spark: SparkSession, base_dir: str) -> DataF
 def review_score_change(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score change from each employee's previous valid review."""
     src = SourceTables(spark, base_dir)
-    w = Window.partitionBy("employee_id").orderBy("review_date", "review_id")
-    r = src.valid_reviews.select(
-        "review_id", "employee_id", "review_date", "score", F.lag("score").over(w).alias("previous_score")
+    # One employee may hold a large share of all reviews, so the previous review is found
+    # through a global sequence instead of a window that sorts each employee in one task.
+    r = with_previous(
+        src.valid_reviews.select("review_id", "employee_id", "review_date", "score"),
+        ["employee_id"], ["review_date", "review_id"], ["score"],
     )
     return r.filter(F.col("previous_score").isNotNull()).select(
         "review_id", "employee_id", "review_date", "previous_score", "score",

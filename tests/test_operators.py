@@ -12,7 +12,7 @@ from plantilla.functions.dates import inclusive_days, weekdays_between, whole_ye
 from plantilla.operators.calendar import calendar
 from plantilla.operators.hierarchy import cycles_from_walks, subtree_sizes, walk_to_top
 from plantilla.operators.intervals import merge_spells, overlap_counts, split_by_month
-from plantilla.operators.keys import assign_keys
+from plantilla.operators.keys import assign_keys, with_previous
 from plantilla.operators.tables import insert_if_absent, update_from, with_defaults
 
 D = dt.date
@@ -100,6 +100,20 @@ def test_assign_keys_dense_and_partition_independent(spark, parts):
     assert got == {k: 10 + n for n, k in enumerate(sorted(ids), start=1)}
 
 
+@pytest.mark.parametrize("parts", [1, 8])
+def test_with_previous_matches_lag_with_a_hot_group(spark, parts):
+    rng = random.Random(7)
+    # one key holds most rows, so range partitioning must split it; a NULL key and NULL values included
+    rows = [("HOT" if rng.random() < 0.7 else rng.choice(["A", "B", None]), n, rng.choice([None, rng.randint(0, 9)])) for n in range(400)]
+    df = spark.createDataFrame(rows, "k string, t int, v int").repartition(3)
+    got = {(r.k, r.t): r.previous_v for r in with_previous(df, ["k"], ["t"], ["v"], num_partitions=parts).collect()}
+    expected, last = {}, {}
+    for k, t, v in sorted(rows, key=lambda r: (r[0] is not None, r[0] or "", r[1])):
+        expected[(k, t)] = last.get(k)
+        last[k] = v
+    assert got == expected and len(got) == len(rows)
+
+
 def test_insert_if_absent_first_row_wins(spark):
     target = spark.createDataFrame([("A", 1)], "k string, v int")
     rows = spark.createDataFrame([("A", 9), ("B", 2), ("B", 3)], "k string, v int")
