@@ -37,6 +37,7 @@ from pyspark.sql.types import (
 )
 
 from plantilla.operators.calendar import CALENDAR_COLUMNS, calendar
+from plantilla.operators.intervals import split_by_month
 from plantilla.operators.facts import (
     as_of_version,
     current_versions,
@@ -510,6 +511,23 @@ def facts_training(spark: SparkSession, base_dir: str, root: str | None = None)
     return _fact_job(spark, base_dir, "fact_training", root)
 
 
+def absence_facts_by_month(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """The absence fact table split by calendar month: one row per fact and month it touches.
+
+    A fact covers ``total_days`` days from its ``date``; each row carries the
+    days of that span inside the month, so monthly reports sum ``days``
+    without splitting spells again.  The days of a fact's rows add up to its
+    ``total_days``.
+    """
+    facts = facts_absences(spark, base_dir, root).withColumn(
+        "_end", F.date_add(F.col("date"), F.col("total_days") - 1)
+    )
+    return split_by_month(facts, "date", "_end").select(
+        "fact_id", "month", "employee_id", "employee_valid_from", "department_id", "office_code",
+        "absence_type", "justified", F.col("days").cast("int").alias("days"),
+    )
+
+
 def warehouse_refresh(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Run the scheduled refresh for every extract time; rows added and closed per run and table."""
     wh = Warehouse(spark, base_dir, root)

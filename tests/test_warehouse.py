@@ -190,3 +190,25 @@ def test_scd2_merge_rules(spark):
     assert r3.dimension.select("employee_sk").distinct().count() == 3
     with pytest.raises(ValueError):
         scd2_merge(r1.dimension, _dim(spark, [employee("E1", T2, salary="1.00"), employee("E1", T2, salary="2.00")]), spec, T2)
+
+
+def test_absence_facts_by_month_match_day_by_day_count(spark):
+    # made-up spells crossing a month end, a year end and a leap day
+    abs_ = [
+        absence(1, "E1", D(2024, 1, 30), D(2024, 2, 2), T1),
+        absence(2, "E1", D(2023, 12, 30), D(2024, 1, 2), T1),
+        absence(3, "E2", D(2024, 2, 28), D(2024, 3, 1), T1),
+        absence(4, "E2", D(2024, 5, 5), D(2024, 5, 5), T2),
+        absence(5, "E2", D(2024, 6, 1), None, T2),  # no end date: not a fact
+    ]
+    base = write_sources(spark, {"employees": [employee("E1", T1), employee("E2", T1)], "absences": abs_})
+    facts = W.facts_absences(spark, base).collect()
+    expected: dict = {}
+    for f in facts:
+        for n in range(f.total_days):
+            day = f.date + dt.timedelta(days=n)
+            key = (f.fact_id, day.replace(day=1))
+            expected[key] = expected.get(key, 0) + 1
+    got = {(r.fact_id, r.month): r.days for r in W.absence_facts_by_month(spark, base).collect()}
+    assert got == expected
+    assert len(facts) == 4 and len(got) == 7
