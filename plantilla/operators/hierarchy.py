@@ -7,7 +7,8 @@ tree, not its size.  Walks end when they reach a member without a parent
 ('ok'), a parent that is not a member ('broken') or a member already on the
 path ('cycle').  Finished walks are set aside; open ones are persisted
 with each iteration and checkpointed every few iterations, so no step
-recomputes earlier ones and the lineage stays short.
+recomputes earlier ones and the lineage stays short.  The finished walks
+are checkpointed once at the end and the per-step caches released.
 """
 
 from __future__ import annotations
@@ -42,8 +43,13 @@ def walk_to_top(
         F.array().cast("array<string>").alias("chain"),
     )
     done: list[DataFrame] = []
+    cached: list[DataFrame] = []
     for step in range(max_steps):
-        walks = walks.checkpoint(eager=True) if step % checkpoint_every == 0 else walks.persist()
+        if step % checkpoint_every == 0:
+            walks = walks.checkpoint(eager=True)
+        else:
+            walks = walks.persist()
+            cached.append(walks)
         top = walks.filter(F.col("_next").isNull())
         done.append(top.select(
             "employee_id", F.lit("ok").alias("status"), F.size("chain").cast("int").alias("depth"),
@@ -71,7 +77,11 @@ def walk_to_top(
     out = done[0]
     for d in done[1:]:
         out = out.unionByName(d)
-    return out.select(CHAIN_COLUMNS)
+    # Materialise the finished walks once, then release the per-step caches.
+    out = out.select(CHAIN_COLUMNS).checkpoint(eager=True)
+    for c in cached:
+        c.unpersist()
+    return out
 
 
 def cycles_from_walks(walks: DataFrame) -> DataFrame:
