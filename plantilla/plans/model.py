@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantilla.functions.text import nfc_lower_trim
@@ -37,24 +37,45 @@ def _before_cutoff(df: DataFrame) -> DataFrame:
     return df.filter(F.col("extracted_at") < F.lit(CUTOFF_TS).cast("timestamp_ntz"))
 
 
+def prior_review_stats(rows: DataFrame, hist: DataFrame) -> DataFrame:
+    """Per row of ``rows``: count, mean, last, min and max of the employee's ``hist`` scores dated strictly earlier.
+
+    Rows and earlier scores are merged into one running window per employee
+    (a range frame ending the day before), so the work is linear in an
+    employee's reviews rather than one join row per pair of them.  Rows
+    without an earlier score are left out, as an inner join would.
+    """
+    day = F.datediff(F.col("_d"), F.lit("1970-01-01"))
+    probes = rows.select(
+        "review_id", "employee_id", F.col("review_date").alias("_d"),
+        F.lit(None).cast("date").alias("_ed"), F.lit(None).cast("double").alias("_hs"),
+    )
+    events = hist.select(
+        F.lit(None).cast(rows.schema["review_id"].dataType).alias("review_id"), "employee_id",
+        F.col("_hd").alias("_d"), F.col("_hd").alias("_ed"), "_hs",
+    )
+    w = Window.partitionBy("employee_id").orderBy(day).rangeBetween(Window.unboundedPreceding, -1)
+    n = F.count("_hs").over(w)
+    return (
+        probes.unionByName(events)
+        .select(
+            "review_id", n.alias("_n"),
+            F.avg("_hs").over(w).alias("prior_mean"),
+            F.max_by("_hs", "_ed").over(w).alias("prior_last"),
+            F.min("_hs").over(w).alias("prior_min"),
+            F.max("_hs").over(w).alias("prior_max"),
+        )
+        .filter(F.col("review_id").isNotNull() & (F.col("_n") > 0))
+        .select("review_id", F.col("_n").cast("double").alias("prior_reviews"), "prior_mean", "prior_last", "prior_min", "prior_max")
+    )
+
+
 def review_features(src: SourceTables, rows: DataFrame) -> DataFrame:
     """Features for ``rows`` (review_id, employee_id, review_date) from pre-cutoff extracts."""
     hist = latest_state(_before_cutoff(src.raw("reviews")), ["review_id"]).filter(
         F.col("score").between(1, 5) & (F.col("review_date") < F.lit(CUTOFF_DATE))
     ).select("employee_id", F.col("review_date").alias("_hd"), F.col("score").cast("double").alias("_hs"))
-    prior = (
-        rows.select("review_id", "employee_id", "review_date")
-        .join(hist, "employee_id")
-        .filter(F.col("_hd") < F.col("review_date"))
-        .groupBy("review_id")
-        .agg(
-            F.count(F.lit(1)).cast("double").alias("prior_reviews"),
-            F.avg("_hs").alias("prior_mean"),
-            F.max_by("_hs", "_hd").alias("prior_last"),
-            F.min("_hs").alias("prior_min"),
-            F.max("_hs").alias("prior_max"),
-        )
-    )
+    prior = prior_review_stats(rows, hist)
     spells = valid_spells(latest_state(_before_cutoff(src.raw("absences")), ["absence_id"]))
     per_type = spells.groupBy("employee_id", "absence_type").agg(F.count(F.lit(1)).alias("n"), F.sum("days").alias("d"))
     absence = (
