@@ -3,7 +3,8 @@
 On a cluster the platform's session is used as it is; these settings are the
 ones the jobs assume and are applied by ``configure``: adaptive execution
 (runtime join strategy, partition coalescing, skew-join splitting), UTC as
-the session zone, and Arrow for the few pandas UDFs.
+the session zone, and Arrow for the few pandas UDFs.  Given the input size,
+``configure`` also sizes scan splits and shuffle partitions for it.
 """
 
 from __future__ import annotations
@@ -19,9 +20,35 @@ RECOMMENDED = {
 }
 
 
-def configure(spark: SparkSession) -> SparkSession:
+# Partition sizing for cluster runs: scan splits and post-shuffle partitions of
+# about 256 MiB, which fit comfortably in an executor core's share of memory.
+PARTITION_BYTES = 256 << 20
+CLUSTER = {
+    "spark.sql.files.maxPartitionBytes": str(PARTITION_BYTES),
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(PARTITION_BYTES),
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(PARTITION_BYTES),
+}
+
+
+def shuffle_partitions_for(input_bytes: int, lo: int = 200, hi: int = 200_000) -> int:
+    """Initial shuffle partitions for ``input_bytes`` of input: one per ``PARTITION_BYTES``, within [lo, hi].
+
+    Adaptive execution coalesces the partitions a stage does not need, so the
+    initial number only has to be large enough for the biggest shuffle.
+    """
+    return max(lo, min(hi, -(-int(input_bytes) // PARTITION_BYTES)))
+
+
+def configure(spark: SparkSession, input_bytes: int | None = None) -> SparkSession:
+    """Apply the recommended settings; with ``input_bytes``, also size partitions for that input."""
     for k, v in RECOMMENDED.items():
         spark.conf.set(k, v)
+    if input_bytes is not None:
+        for k, v in CLUSTER.items():
+            spark.conf.set(k, v)
+        n = str(shuffle_partitions_for(input_bytes))
+        spark.conf.set("spark.sql.shuffle.partitions", n)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", n)
     return spark
 
 

@@ -151,3 +151,11 @@ def test_hierarchy_walks(spark):
     assert cycles == {("S",): 1, ("L1", "L2"): 2}
     sizes = {r.employee_id: (r.direct_reports, r.total_reports) for r in subtree_sizes(walk_to_top(emp), emp).collect()}
     assert sizes == {"T": (1, 2), "A": (1, 1)}
+
+
+def test_shuffle_partitions_follow_input_size():
+    from plantilla.session import PARTITION_BYTES, shuffle_partitions_for
+
+    assert shuffle_partitions_for(0) == 200
+    assert shuffle_partitions_for(1000 * PARTITION_BYTES + 1) == 1001
+    assert shuffle_partitions_for(100 * 2**40) == 200_000  # 100 TiB is capped; adaptive execution coalesces
