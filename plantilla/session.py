@@ -9,6 +9,8 @@ the session zone, and Arrow for the few pandas UDFs.  Given the input size,
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 RECOMMENDED = {
@@ -52,6 +54,24 @@ def configure(spark: SparkSession, input_bytes: int | None = None) -> SparkSessi
     return spark
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder, which the driver and every executor can reach.
+
+    ``spark.checkpoint.dir`` names it on a cluster.  A session without one gets a
+    folder beside its warehouse, which is shared for the same reason.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        own = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or own)
+    return context.getCheckpointDir()
+
+
+def new_shared_path(spark: SparkSession, name: str) -> str:
+    """A path inside the shared folder that nothing uses yet."""
+    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+
+
 def local_session(cpus: int = 8, shuffle_partitions: int = 8, app: str = "plantilla") -> SparkSession:
     """A local session for development and tests (no web UI)."""
     builder = (
