@@ -9,11 +9,14 @@ or more, agree in at least ``MATCHES`` of them but for about one pair in 100,000
   Two classes that agree in ``MATCHES`` values must meet within the first
   ``COORDINATES - MATCHES + 1``; values beyond that prefix are skipped, and with them the very
   common ones that shared passages cause.
-* Members of a posting list are first compared with the list's two ends only.  What this links
-  is one component, and pairs within a component need no further comparison.  Only members of
-  different components are then compared with each other.  So a large group of near copies
-  costs a comparison or two per member and list, not one per pair.
-* Pairs that agree in enough coordinates are confirmed on their full shingle sets.
+* Members of a posting list are first compared with two of them only, the one with the smallest
+  id and the one whose values are the most common.  What this links is one component, and pairs
+  within a component need no further comparison.
+* Only lists with members of several components stay open.  Their members are posted again, now
+  under their shingles and by the same rule, which rules out every member with too many shingles
+  of its own.  What still meets is compared.  So a large group of near copies costs a few
+  comparisons per member, not one per pair.
+* Pairs are confirmed on their full shingle sets.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
@@ -70,15 +73,19 @@ def sketches(docs: DataFrame, width: int) -> DataFrame:
     return docs.select("doc_id", sketch("text").alias("sketch")).select("doc_id", "sketch.*")
 
 
-def postings(classes: DataFrame) -> DataFrame:
-    """``(coordinate, value, id)`` of every class within its prefix of rarest shared values."""
-    values = classes.select("id", F.posexplode("signature").alias("coordinate", "value"))
-    shared = values.groupBy("coordinate", "value").agg(F.count("*").alias("classes")).filter("classes > 1")
-    rarest = Window.partitionBy("id").orderBy("classes", "coordinate", "value")
-    # Values that no other class has come first in the prefix and take up room there.
-    place = F.row_number().over(rarest) + COORDINATES - F.count("*").over(Window.partitionBy("id"))
-    met = values.join(shared, ["coordinate", "value"]).withColumn("place", place)
-    return met.filter(F.col("place") <= COORDINATES - MATCHES + 1).select("coordinate", "value", "id")
+def rarest_shared(items: DataFrame, room: Column) -> DataFrame:
+    """Prefix of every class's items: the ``room`` rarest, less those that no other class has.
+
+    ``items`` has ``id``, ``n`` (how many items the class has) and ``item``.  ``place`` is an item's
+    place among all of its class, rarest first.  ``typical`` grows with how common a class's items are.
+    """
+    counted = items.withColumn("classes", F.count("*").over(Window.partitionBy("item"))).filter("classes > 1")
+    of_class = Window.partitionBy("id")
+    # Items of one class alone are the rarest, so they come before those counted here.
+    alone = F.col("n") - F.count("*").over(of_class)
+    place = alone + F.row_number().over(of_class.orderBy("classes", "item"))
+    counted = counted.withColumns({"place": place, "typical": F.sum("classes").over(of_class)})
+    return counted.filter(F.col("place") <= room).select("id", "n", "item", "place", "typical")
 
 
 def agreeing(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
@@ -111,6 +118,26 @@ def confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> D
     return whole.select("a", "b", "text_a", "text_b").mapInPandas(similar, "a long, b long")
 
 
+def across_parts(members: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` of members of different parts that may be similar enough, by their shingles."""
+
+    @F.pandas_udf("array<long>")
+    def items(column: pd.Series) -> pd.Series:
+        return pd.Series([shingles(text, width).view(np.int64) for text in column], dtype=object)
+
+    lists = texts.withColumnRenamed("doc_id", "id").join(members, "id", "semi").select("id", items("text").alias("items"))
+    n = F.size("items").alias("n")
+    room = F.floor(F.col("n") * (100 - percent) / 100) + 1
+    posted = rarest_shared(lists.select("id", n, F.explode("items").alias("item")), room).join(members, "id")
+    left, right = posted.alias("l"), posted.alias("r")
+    # At the rarest item that two classes share, only what follows it in both can be common too.
+    common = 1 + F.least(F.col("l.n") - F.col("l.place"), F.col("r.n") - F.col("r.place"))
+    possible = 100 * common >= percent * (F.col("l.n") + F.col("r.n") - common)
+    apart = (F.col("l.id") < F.col("r.id")) & (F.col("l.part") != F.col("r.part"))
+    met = left.join(right, (F.col("l.item") == F.col("r.item")) & apart & possible)
+    return met.select(F.col("l.id").alias("a"), F.col("r.id").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Component of linked documents for every document.
 
@@ -130,31 +157,24 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     firsts = stored(sets.groupBy("same_set").agg(F.min("doc_id").alias("id")), "classes")
     classes = sets.join(firsts.select(F.col("id").alias("doc_id")), "doc_id", "semi").withColumnRenamed("doc_id", "id")
     classes = stored(classes.dropDuplicates(["id"]), "signatures")
-    posted = stored(postings(classes), "postings")
+    values = classes.select("id", F.lit(COORDINATES).alias("n"), F.posexplode("signature").alias("coordinate", "value"))
+    values = values.select("id", "n", F.xxhash64("coordinate", "value").alias("item"))
+    posted = stored(rarest_shared(values, F.lit(COORDINATES - MATCHES + 1)), "postings")
     wanted = posted.select(F.col("id").alias("doc_id")).distinct()
     texts = stored(docs.join(wanted, "doc_id", "semi").dropDuplicates(["doc_id"]), "texts")
 
-    def check(pairs: DataFrame) -> DataFrame:
-        return confirmed(stored(agreeing(pairs, classes, percent), "pairs"), texts, width, percent)
-
-    ends = posted.groupBy("coordinate", "value").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-    to_ends = posted.join(ends, ["coordinate", "value"]).select("id", F.explode(F.array("first", "last")).alias("end"))
-    to_ends = to_ends.select(F.least("id", "end").alias("a"), F.greatest("id", "end").alias("b"))
-    links = stored(check(to_ends.filter("a < b").distinct()), "links")
+    middle = posted.groupBy("item").agg(F.min("id").alias("first"), F.max_by("id", "typical").alias("central"))
+    pairs = posted.join(middle, "item").select("id", F.explode(F.array("first", "central")).alias("other"))
+    pairs = pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).filter("a < b").distinct()
+    links = stored(confirmed(stored(agreeing(pairs, classes, percent), "pairs"), texts, width, percent), "links")
     found = connected_components(links)
 
     part = F.coalesce("component", "id").alias("part")
-    members = posted.join(found, posted["id"] == found["node"], "left").select("coordinate", "value", "id", part)
-    members = stored(members, "members")
-    mixed = members.groupBy("coordinate", "value").agg(F.min("part").alias("low"), F.max("part").alias("high"))
-    open_lists = members.join(mixed.filter("low < high"), ["coordinate", "value"]).select("coordinate", "value", "id", "part")
-    open_lists = stored(open_lists, "open")
-    left, right = open_lists.alias("l"), open_lists.alias("r")
-    same_list = (F.col("l.coordinate") == F.col("r.coordinate")) & (F.col("l.value") == F.col("r.value"))
-    across = left.join(right, same_list & (F.col("l.id") < F.col("r.id")) & (F.col("l.part") != F.col("r.part")))
-    across = across.select(F.col("l.id").alias("a"), F.col("r.id").alias("b")).distinct()
-    more = check(across.join(to_ends.filter("a < b").distinct(), ["a", "b"], "anti"))
-    found = connected_components(links.unionByName(more))
+    members = stored(posted.join(found, posted["id"] == found["node"], "left").select("item", "id", part), "members")
+    mixed = members.groupBy("item").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low < high")
+    still_open = members.join(mixed, "item").select("id", "part").distinct()
+    more = stored(across_parts(stored(still_open, "open"), texts, width, percent), "pairs")
+    found = connected_components(links.unionByName(confirmed(more, texts, width, percent)))
 
     by_set = firsts.join(found, firsts["id"] == found["node"], "left")
     by_set = by_set.select("same_set", F.coalesce("component", "id").alias("component_id"))
