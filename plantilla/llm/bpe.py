@@ -4,15 +4,14 @@ No token of these vocabularies spans white space, so a text's ids are its words'
 Texts are split into words, every distinct word is encoded once, and the ids are put back by
 position.  Decoding looks up the piece of every id.
 
-The table of distinct words covers a slice of a partition, not the corpus: joining a table of all
-words back to every word position would shuffle several times the corpus.
+Each Python worker keeps its own table of distinct words: joining one table of all words back to
+every word position would shuffle several times the corpus.
 """
 
 from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -24,8 +23,8 @@ from tokenizers import Tokenizer
 
 from plantilla.llm.tables import read, text_or_empty
 
-# Characters whose words share one table; bounds a task's memory.
-SLICE_CHARS = 4_000_000
+# A worker starts its table anew beyond this many words, which bounds its memory at about 200 MB.
+TABLE_WORDS = 1_000_000
 
 
 @lru_cache(maxsize=2)
@@ -57,36 +56,27 @@ def load(path: str) -> str:
     return definition
 
 
-def slices(texts: pd.Series) -> Iterator[list[str]]:
-    """Runs of texts of about ``SLICE_CHARS`` characters; a longer text is a run of its own."""
-    run, size = [], 0
-    for text in texts:
-        if run and size + len(text) > SLICE_CHARS:
-            yield run
-            run, size = [], 0
-        run.append(text)
-        size += len(text)
-    if run:
-        yield run
-
-
-def encode_slice(texts: list[str], definition: str) -> list[np.ndarray]:
-    """Ids of every text, by way of a table of their distinct words."""
-    # Splitting bytes takes ASCII white space only; any other stays in the word for the library.
-    words = [text.encode("utf-8", "replace").split() for text in texts]
-    number = {word: i for i, word in enumerate(dict.fromkeys(word for line in words for word in line))}
-    encoded = tokenizer(definition).encode_batch_fast([word.decode() for word in number], add_special_tokens=False)
-    table = [one.ids for one in encoded]
-    lengths = np.fromiter(map(len, table), np.int64, len(table))
-    starts = np.cumsum(lengths) - lengths
-    flat = np.fromiter((i for ids in table for i in ids), np.int32, int(lengths.sum()))
-    out = []
-    for line in words:
-        at = np.fromiter(map(number.__getitem__, line), np.int64, len(line))
-        n = lengths[at]
-        within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-        out.append(flat[np.repeat(starts[at], n) + within])
-    return out
+class WordTable:
+    """The ids of every distinct word so far, as 32-bit integers in bytes."""
+
+    def __init__(self, definition: str) -> None:
+        self.tokenizer = tokenizer(definition)
+        self.ids: dict[bytes, bytes] = {}
+
+    def encode(self, text: str) -> np.ndarray:
+        # Splitting bytes takes ASCII white space only; any other stays in the word for the library.
+        words = text.encode("utf-8", "replace").split()
+        if len(self.ids) > TABLE_WORDS:
+            self.ids.clear()
+        new = list(set(words).difference(self.ids))
+        encoded = self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
+        self.ids.update((word, np.array(one.ids, np.int32).tobytes()) for word, one in zip(new, encoded, strict=True))
+        return np.frombuffer(b"".join(map(self.ids.__getitem__, words)), np.int32)
+
+
+@lru_cache(maxsize=1)
+def word_table(definition: str) -> WordTable:
+    return WordTable(definition)
 
 
 def encoded(text: Column, definition: str) -> Column:
@@ -94,7 +84,7 @@ def encoded(text: Column, definition: str) -> Column:
 
     @F.pandas_udf("array<int>")
     def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series([ids for run in slices(texts) for ids in encode_slice(run, definition)], dtype=object)
+        return pd.Series([word_table(definition).encode(text) for text in texts], dtype=object)
 
     return encode(F.coalesce(text, F.lit("")))
 
