@@ -21,8 +21,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from plantilla.llm.tables import read, text_or_empty
+from plantilla.llm.tables import read
 
+VOCABULARY = "word_bpe_49k.json"
 # A worker starts its table anew beyond this many words, which bounds its memory at about 200 MB.
 TABLE_WORDS = 1_000_000
 
@@ -100,22 +101,24 @@ def decoded(ids: Column, definition: str) -> Column:
     return decode(ids)
 
 
-def token_digests(docs: DataFrame, definition: str) -> DataFrame:
-    """Token count and digests of the ids and of the decoded text for every document.
+def tokenised(docs: DataFrame, definition: str) -> DataFrame:
+    """Token ids of every document: ``doc_id``, ``n_tokens``, ``ids_sha256``, ``decoded_sha256`` and ``ids``.
 
-    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored and repeated rows repeated.
-    A null text counts as empty.
+    The digests are those of the decimal ids joined by blanks and of the text that the ids decode to.
+    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored and repeated rows repeated.  A null
+    text counts as empty and has no tokens.
     """
-    ids = docs.select("doc_id", encoded(text_or_empty("text"), definition).alias("ids"))
+    ids = docs.select("doc_id", encoded(F.col("text"), definition).alias("ids"))
     return ids.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2(decoded(F.col("ids"), definition), 256).alias("decoded_sha256"),
+        "ids",
     )
 
 
 def document_tokens(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document; the folder defaults to ``TOKENIZER_DIR``."""
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return token_digests(read(spark, base_dir, "documents"), load(path))
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY)
+    return tokenised(read(spark, base_dir, "documents"), load(path)).drop("ids")
