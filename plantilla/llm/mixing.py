@@ -89,7 +89,7 @@ def with_probabilities(measured: DataFrame, mixture: Mixture) -> DataFrame:
 
 
 def learn_domains(measured: DataFrame, labels: DataFrame, domains: list[str]) -> Mixture:
-    """Distribution of the measures in every domain, over all labelled documents."""
+    """Distribution of the measures in every domain that has labelled documents, over all of these."""
     products = {f"{a}*{b}": F.avg(F.col(a) * F.col(b)) for i, a in enumerate(MEASURES) for b in MEASURES[i:]}
     labelled = measured.join(labels.select("doc_id", "domain").filter(F.col("domain").isin(domains)), "doc_id")
     rows = labelled.groupBy("domain").agg(
@@ -97,16 +97,15 @@ def learn_domains(measured: DataFrame, labels: DataFrame, domains: list[str]) ->
     )
     found = {row["domain"]: row for row in rows.collect()}
     mixture = Mixture([], [], [], [])
-    for domain in domains:
-        row = found.get(domain)
-        mean = np.array([row[m] for m in MEASURES]) if row else np.zeros(len(MEASURES))
+    for domain in filter(found.get, domains):
+        row = found[domain]
+        mean = np.array([row[m] for m in MEASURES])
         square = np.zeros((len(MEASURES), len(MEASURES)))
         for i, a in enumerate(MEASURES):
             for j, b in enumerate(MEASURES[i:], i):
-                square[i, j] = square[j, i] = row[f"{a}*{b}"] if row else float(i == j)
+                square[i, j] = square[j, i] = row[f"{a}*{b}"]
         mixture.domains.append(domain)
-        # A domain without labelled documents is all but ruled out, unless no domain has any.
-        mixture.log_priors.append(math.log(row["n"]) if row else -100.0)
+        mixture.log_priors.append(math.log(row["n"]))
         mixture.means.append(mean)
         mixture.covariances.append(square - np.outer(mean, mean) + RIDGE * np.eye(len(MEASURES)))
     return mixture
@@ -118,9 +117,11 @@ def fit_rates(measured: DataFrame, mixture: Mixture, shares: dict[str, float]) -
     The mixture is as large as it can be with the domain that is shortest of its share at the
     highest rate.
     """
+    if not mixture.domains:
+        return
     known = with_probabilities(measured, mixture)
-    totals = [F.sum(F.col("tokens") * F.col(f"p{d}") * F.col("rate")) for d in range(len(shares))]
-    weights = np.array([shares[d] for d in mixture.domains]) / sum(shares.values())
+    totals = [F.sum(F.col("tokens") * F.col(f"p{d}") * F.col("rate")) for d in range(len(mixture.domains))]
+    weights = np.array([shares[d] for d in mixture.domains]) / sum(shares[d] for d in mixture.domains)
     whole = None
     for _ in range(STEPS):
         now = np.array([x or 0.0 for x in known.withColumn("rate", mixture.rate()).agg(*totals).first()])
@@ -146,13 +147,13 @@ def mixture_rates(
     """Rate of every document, and the fitted mixture.
 
     ``docs`` needs ``doc_id`` and ``text``, ``labels`` needs ``doc_id`` and ``domain``; other columns are
-    ignored.  ``shares`` has the wanted share of tokens by domain; labels of other domains, null
-    ones and those of unknown documents are ignored.  ``most`` is the highest rate: 1 repeats no
-    document.  Returns one row per input row: ``doc_id``, ``tokens``, ``rate``, ``copies`` and
+    ignored.  ``shares`` has the wanted share of tokens by domain.  Labels of other domains, null
+    ones and those of unknown documents are ignored, and so are domains without any label.
+    ``most`` is the highest rate: 1 repeats no document.  Returns one row per input row: ``doc_id``, ``tokens``, ``rate``, ``copies`` and
     ``domains``, the probability of every domain.
 
     Null and empty texts have no tokens and the rate that their measures, all 0, lead to.  In a
-    corpus without tokens every rate is 1.  Repeated rows get the same rate and copies.
+    corpus without tokens or labels every rate is 1.  Repeated rows get the same rate and copies.
     """
     measured = stored(docs.select("doc_id", measures(text_or_empty("text")).alias("m")).select("doc_id", "m.*"), "measures")
     mixture = learn_domains(measured, labels, sorted(shares))
@@ -160,6 +161,7 @@ def mixture_rates(
     fit_rates(measured, mixture, shares)
     rated = with_probabilities(measured, mixture).withColumn("rate", mixture.rate())
     by_domain = F.create_map(*[x for d, name in enumerate(mixture.domains) for x in (F.lit(name), F.col(f"p{d}"))])
+    by_domain = by_domain.cast("map<string,double>")
     return rated.select("doc_id", "tokens", "rate", copies(F.col("rate")).alias("copies"), by_domain.alias("domains")), mixture
 
 
@@ -174,8 +176,8 @@ def mixed(docs: DataFrame, labels: DataFrame, shares: dict[str, float], most: fl
     return rated.filter("n > 0").select("row", F.explode(F.sequence(F.lit(1), "n"))).select("row.*")
 
 
-# Wanted shares of tokens: nine tenths from documents of good quality.
-QUALITY_SHARES = {"good": 0.9, "poor": 0.1}
+# Wanted shares of tokens.  Poor texts usually have more than theirs, so only they are thinned out.
+QUALITY_SHARES = {"good": 0.95, "poor": 0.05}
 
 
 def quality_domains(labels: DataFrame) -> DataFrame:

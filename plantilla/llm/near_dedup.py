@@ -147,7 +147,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     ``component_id`` (smallest id reachable over links) and ``kept`` (that id is its own).
 
     A text of fewer words is one shingle.  Null texts and texts without words have no shingles and
-    are linked with nothing.  A document with a null id is its own, null, component.
+    are linked with nothing.  A document with a null id belongs to the component of those with its
+    shingles, if any has an id, and is never the one that stays there.
     """
     if percent < 80:
         raise ValueError("the signature threshold is set for a similarity of 80 per cent or more")
