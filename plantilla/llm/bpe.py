@@ -12,20 +12,26 @@ from __future__ import annotations
 
 import json
 import os
+import struct
+from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from plantilla.llm.tables import read
 
 VOCABULARY = "word_bpe_49k.json"
-# A worker starts its table anew beyond this many words, which bounds its memory at about 200 MB.
-TABLE_WORDS = 1_000_000
+# A worker starts its table anew beyond this many words, which bounds its memory at about 100 MB.
+TABLE_WORDS = 500_000
+# ASCII marks that may follow a word; the apostrophe is left out, as it can start a token with letters.
+MARKS = b"""!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"""
+# Texts whose ids and pieces a worker holds at a time.
+ROWS = 200
 
 
 @lru_cache(maxsize=2)
@@ -62,58 +68,74 @@ class WordTable:
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = tokenizer(definition)
+        self.model = self.tokenizer.model
         self.ids: dict[bytes, bytes] = {}
 
     def encode(self, text: str) -> np.ndarray:
+        raw = text.encode("utf-8", "replace")
+        # Case makes no difference but to added tokens, which all start with this character.
         # Splitting bytes takes ASCII white space only; any other stays in the word for the library.
-        words = text.encode("utf-8", "replace").split()
+        words = (raw if b"<" in raw else raw.lower()).split()
         if len(self.ids) > TABLE_WORDS:
             self.ids.clear()
-        new = list(set(words).difference(self.ids))
-        encoded = self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-        self.ids.update((word, np.array(one.ids, np.int32).tobytes()) for word, one in zip(new, encoded, strict=True))
+        for word in set(words).difference(self.ids):
+            self.ids[word] = self.of_word(word)
         return np.frombuffer(b"".join(map(self.ids.__getitem__, words)), np.int32)
 
+    def of_word(self, word: bytes) -> bytes:
+        """Ids of a new word.  Letters and the marks after them never share a token, so each is looked up alone."""
+        letters = word.rstrip(MARKS)
+        if letters.isalpha() and letters.islower():
+            found = self.ids.get(letters)
+            if found is None:
+                # Plain letters need no normalising or splitting.
+                found = self.ids[letters] = packed([token.id for token in self.model.tokenize(letters.decode())])
+            return found if len(letters) == len(word) else found + self.of_marks(word[len(letters) :])
+        return self.of_marks(word)
 
-@lru_cache(maxsize=1)
-def word_table(definition: str) -> WordTable:
-    return WordTable(definition)
+    def of_marks(self, word: bytes) -> bytes:
+        if word not in self.ids:
+            self.ids[word] = packed(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids)
+        return self.ids[word]
 
 
-def encoded(text: Column, definition: str) -> Column:
-    """The text's token ids; none for a null or empty text.  Special tokens are added nowhere."""
+def packed(ids: list[int]) -> bytes:
+    return struct.pack(f"={len(ids)}i", *ids)
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series([word_table(definition).encode(text) for text in texts], dtype=object)
 
-    return encode(F.coalesce(text, F.lit("")))
+@lru_cache(maxsize=1)
+def word_table(definition: str) -> WordTable:
+    return WordTable(definition)
 
 
-def decoded(ids: Column, definition: str) -> Column:
+def decode(ids: np.ndarray, definition: str) -> str:
     """The pieces of the ids joined by blanks, which is how the library decodes without a decoder."""
-
-    @F.pandas_udf("string")
-    def decode(lists: pd.Series) -> pd.Series:
-        piece = pieces(definition)
-        return pd.Series([" ".join(piece[ids].tolist()) for ids in lists], dtype=object)
-
-    return decode(ids)
+    return " ".join(pieces(definition)[ids].tolist())
 
 
 def tokenised(docs: DataFrame, definition: str) -> DataFrame:
     """Token ids of every document: ``doc_id``, ``n_tokens``, ``ids_sha256``, ``decoded_sha256`` and ``ids``.
 
     The digests are those of the decimal ids joined by blanks and of the text that the ids decode to.
-    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored and repeated rows repeated.  A null
-    text counts as empty and has no tokens.
+    ``docs`` needs ``doc_id`` (integer) and ``text``; other columns are ignored and repeated rows
+    repeated.  A null text counts as empty and has no tokens.
     """
-    ids = docs.select("doc_id", encoded(F.col("text"), definition).alias("ids"))
-    return ids.select(
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = word_table(definition)
+        for batch in batches:
+            for start in range(0, len(batch), ROWS):
+                rows = batch.slice(start, ROWS)
+                ids = [table.encode(text or "") for text in rows["text"].to_pylist()]
+                decoded = pa.array([decode(one, definition) for one in ids], pa.string())
+                yield pa.record_batch([rows["doc_id"], pa.array(ids, pa.list_(pa.int32())), decoded], ["doc_id", "ids", "decoded"])
+
+    coded = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return coded.mapInArrow(code, "doc_id long, ids array<int>, decoded string").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(decoded(F.col("ids"), definition), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "ids",
     )
 
