@@ -112,7 +112,7 @@ def learn_domains(measured: DataFrame, labels: DataFrame, domains: list[str]) ->
 
 
 def fit_rates(measured: DataFrame, mixture: Mixture, shares: dict[str, float]) -> None:
-    """Take gradient steps until every domain's expected tokens are close to its target.
+    """Take gradient steps until every domain's expected tokens are close to its target, or stay where they are.
 
     The mixture is as large as it can be with the domain that is shortest of its share at the
     highest rate.
@@ -122,15 +122,17 @@ def fit_rates(measured: DataFrame, mixture: Mixture, shares: dict[str, float]) -
     known = with_probabilities(measured, mixture)
     totals = [F.sum(F.col("tokens") * F.col(f"p{d}") * F.col("rate")) for d in range(len(mixture.domains))]
     weights = np.array([shares[d] for d in mixture.domains]) / sum(shares[d] for d in mixture.domains)
-    whole = None
+    whole = last = None
     for _ in range(STEPS):
         now = np.array([x or 0.0 for x in known.withColumn("rate", mixture.rate()).agg(*totals).first()])
         if whole is None:
             whole = now
             wanted = mixture.most * weights * min((now[weights > 0] / weights[weights > 0])[now[weights > 0] > 0], default=0.0)
         gap = now - wanted
-        if np.abs(gap).max() <= CLOSE * whole.sum():
+        near = CLOSE * whole.sum()
+        if np.abs(gap).max() <= near or last is not None and np.abs(now - last).max() <= near / 10:
             break
+        last = now
         # A domain's tokens bound how much its total can react to a step, so no step goes too far.
         mixture.steps.append([float(g / w) if w else 0.0 for g, w in zip(gap, whole, strict=True)])
 
