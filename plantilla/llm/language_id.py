@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from plantilla.llm.tables import read
 
 COLUMNS = 1 << 14
-TRAIN_ROWS = 4000
+TRAIN_ROWS = 2000
 EPOCHS = 3
 RATE, SMOOTHING, ABSOLUTE, SQUARED = 0.5, 1.0, 0.02, 0.01
 UNKNOWN = "und"
