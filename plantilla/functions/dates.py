@@ -28,10 +28,6 @@ def padded_name(d: str | Column, pattern: str, width: int = 9) -> Column:
     return F.rpad(F.date_format(_c(d), pattern), width, " ")
 
 
-def month_start(d: str | Column) -> Column:
-    return F.trunc(_c(d), "month")
-
-
 # Monday 1970-01-05 anchors weekday arithmetic; unix_date counts days from 1970-01-01.
 _MONDAY_EPOCH_OFFSET = 4
 

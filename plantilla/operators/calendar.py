@@ -58,15 +58,3 @@ def calendar(
     if existing is not None:
         days = days.join(existing.select("date"), "date", "left_anti")
     return calendar_rows(days, pad)
-
-
-def calendar_between_columns(spark: SparkSession, bounds: DataFrame, pad: bool = True) -> DataFrame:
-    """Calendar rows for every day between ``lo`` and ``hi`` of a one-row ``bounds`` frame.
-
-    The day list is produced by ``sequence`` over the bounds and exploded, so
-    nothing passes through the Python driver.
-    """
-    days = bounds.filter(F.col("lo").isNotNull() & F.col("hi").isNotNull()).select(
-        F.explode(F.sequence(F.col("lo"), F.col("hi"))).alias("date")
-    )
-    return calendar_rows(days, pad)

@@ -10,13 +10,18 @@ constant while neither the source record's state nor the member's version
 changes, so each (record state, member version) overlap is a *segment* that
 starts at the later of the two start times.  A match key enters the table at
 the first load where any segment carries it, with every batch row of that
-load that carries it; later loads find it stored.  Taking the minimum start
-per match key is a grouped aggregate with map-side combining, so a hot key
-never has to sit in one task.
+load that carries it; later loads find it stored.  A match key with a NULL
+equals nothing stored, so such a row enters again at every load of its segment.
+
+Segments are spread over the whole match key before they are compared, so the
+rows of a member with very many records do not stay in one task.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,7 +65,7 @@ def version_segments(
     """Overlaps of record-state intervals with member-version intervals.
 
     ``_seg`` is the first load that sees the pair: the later of the two
-    starts.  The join is an equi-join on ``on`` plus a range condition; a
+    starts.  ``_until`` is the first that no longer does.  The join is an equi-join on ``on`` plus a range condition; a
     member has few versions, and adaptive execution splits hot join keys.
     """
     v = versions.alias("v")
@@ -70,14 +75,26 @@ def version_segments(
         & (F.col("s._from") < F.coalesce(F.col(f"v.{version_to}"), _far()))
         & (F.col(f"v.{version_from}") < F.coalesce(F.col("s._to"), _far()))
     )
-    joined = s.join(v, cond, "inner")
-    return joined.withColumn("_seg", F.greatest(F.col("s._from"), F.col(f"v.{version_from}")))
+    until = F.least(F.coalesce("s._to", _far()), F.coalesce(f"v.{version_to}", _far()))
+    return s.join(v, cond, "inner").withColumns(
+        {"_seg": F.greatest(F.col("s._from"), F.col(f"v.{version_from}")), "_until": until}
+    )
 
 
-def first_appearance(segments: DataFrame, match_cols: list[str], run_col: str = "_seg") -> DataFrame:
-    """Keep the segments that start at the first load carrying their match key."""
-    firsts = segments.groupBy(*match_cols).agg(F.min(run_col).alias("_first"))
-    return segments.join(firsts, match_cols, "inner").filter(F.col(run_col) == F.col("_first")).drop("_first")
+def first_appearance(
+    segments: DataFrame, match_cols: list[str], runs: list[dt.datetime], run_col: str = "loaded_at"
+) -> DataFrame:
+    """Rows that enter the table, each with the load (one of ``runs``) that inserts it in ``run_col``.
+
+    ``run_col`` holds the segment's first load on entry and ``_until`` its end.
+    """
+    complete = reduce(Column.__and__, [F.col(c).isNotNull() for c in match_cols])
+    loads = F.array(*[F.lit(r).cast("timestamp_ntz") for r in runs]).cast("array<timestamp_ntz>")
+    seen_by = F.filter(loads, lambda r: (r >= F.col(run_col)) & (r < F.col("_until")))
+    entries = segments.withColumn(run_col, F.explode(F.when(complete, F.array(run_col)).otherwise(seen_by)))
+    by_load = Window.partitionBy(*match_cols).orderBy(run_col)
+    ranked = entries.repartition(*match_cols).withColumn("_rank", F.rank().over(by_load))
+    return ranked.filter(~complete | (F.col("_rank") == 1)).drop("_rank", "_until")
 
 
 def as_of_version(

@@ -5,29 +5,21 @@ iteration.  Each iteration is one join of the still-open walks against the
 (member, parent) table, so the number of Spark jobs follows the depth of the
 tree, not its size.  Walks end when they reach a member without a parent
 ('ok'), a parent that is not a member ('broken') or a member already on the
-path ('cycle').  Finished walks are set aside; open ones are persisted
-with each iteration and checkpointed every few iterations, so no step
-recomputes earlier ones and the lineage stays short.  The finished walks
-are checkpointed once at the end and the per-step caches released.
+path ('cycle'), so every walk ends.  Each step is checkpointed once, which
+keeps the lineage short; ended and open walks are both read from it.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantilla.operators.keys import require_checkpoint_dir
 
-CHAIN_COLUMNS = ["employee_id", "status", "depth", "top_id", "chain"]
-
 
-def walk_to_top(
-    members: DataFrame,
-    node: str = "employee_id",
-    parent: str = "manager_id",
-    max_steps: int = 10_000,
-    checkpoint_every: int = 4,
-) -> DataFrame:
+def walk_to_top(members: DataFrame, node: str = "employee_id", parent: str = "manager_id") -> DataFrame:
     """Per member: status, depth, top member and the chain of parents visited.
 
     ``chain`` starts with the direct parent and ends at the top, the unknown
@@ -35,53 +27,30 @@ def walk_to_top(
     the top ('ok') or to the last known member ('broken'); NULL for cycles.
     """
     require_checkpoint_dir(members)
-    links = members.select(F.col(node).alias("_id"), F.col(parent).alias("_parent"))
-    walks = members.select(
-        F.col(node).alias("employee_id"),
-        F.col(node).alias("_last"),
-        F.col(parent).alias("_next"),
+    links = members.select(F.col(node).alias("_id"), F.col(parent).alias("_parent"), F.lit(True).alias("_known"))
+    links = links.checkpoint(eager=True)
+    chain, following = F.col("chain"), F.col("_next")
+    repeat = (following == F.col("employee_id")) | F.array_contains(chain, following)
+    status = F.when(following.isNull(), "ok").when(repeat, "cycle").when(F.col("_known").isNull(), "broken")
+    walks = links.select(
+        F.col("_id").alias("employee_id"), F.col("_id").alias("_last"), F.col("_parent").alias("_next"),
         F.array().cast("array<string>").alias("chain"),
     )
     done: list[DataFrame] = []
-    cached: list[DataFrame] = []
-    for step in range(max_steps):
-        if step % checkpoint_every == 0:
-            walks = walks.checkpoint(eager=True)
-        else:
-            walks = walks.persist()
-            cached.append(walks)
-        top = walks.filter(F.col("_next").isNull())
-        done.append(top.select(
-            "employee_id", F.lit("ok").alias("status"), F.size("chain").cast("int").alias("depth"),
-            F.col("_last").alias("top_id"), "chain",
-        ))
-        moving = walks.filter(F.col("_next").isNotNull())
-        repeat = (F.col("_next") == F.col("employee_id")) | F.array_contains(F.col("chain"), F.col("_next"))
-        done.append(moving.filter(repeat).select(
-            "employee_id", F.lit("cycle").alias("status"), F.lit(None).cast("int").alias("depth"),
-            F.lit(None).cast("string").alias("top_id"), F.concat("chain", F.array("_next")).alias("chain"),
-        ))
-        stepping = moving.filter(~repeat).join(links, F.col("_next") == F.col("_id"), "left")
-        done.append(stepping.filter(F.col("_id").isNull()).select(
-            "employee_id", F.lit("broken").alias("status"), F.size("chain").cast("int").alias("depth"),
-            F.lit(None).cast("string").alias("top_id"), F.concat("chain", F.array("_next")).alias("chain"),
+    while True:
+        # One join per level, kept before both its ended and its open walks are read from it.
+        step = walks.join(links, following == F.col("_id"), "left").withColumn("status", status).checkpoint(eager=True)
+        done.append(step.filter("status is not null").select(
+            "employee_id", "status",
+            F.when(F.col("status") != "cycle", F.size(chain)).cast("int").alias("depth"),
+            F.when(F.col("status") == "ok", F.col("_last")).alias("top_id"),
+            F.when(F.col("status") == "ok", chain).otherwise(F.concat(chain, F.array("_next"))).alias("chain"),
         ))
-        walks = stepping.filter(F.col("_id").isNotNull()).select(
-            "employee_id", F.col("_id").alias("_last"), F.col("_parent").alias("_next"),
-            F.concat("chain", F.array("_id")).alias("chain"),
+        walks = step.filter("status is null").select(
+            "employee_id", F.col("_id").alias("_last"), F.col("_parent").alias("_next"), F.concat(chain, F.array("_id")).alias("chain"),
         )
         if walks.isEmpty():
-            break
-    else:
-        raise RuntimeError("hierarchy walk did not finish")
-    out = done[0]
-    for d in done[1:]:
-        out = out.unionByName(d)
-    # Materialise the finished walks once, then release the per-step caches.
-    out = out.select(CHAIN_COLUMNS).checkpoint(eager=True)
-    for c in cached:
-        c.unpersist()
-    return out
+            return reduce(DataFrame.unionByName, done)
 
 
 def cycles_from_walks(walks: DataFrame) -> DataFrame:

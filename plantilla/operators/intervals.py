@@ -92,7 +92,3 @@ def month_series(spark, first: str, last: str, name: str = "month") -> DataFrame
     return spark.range(1).select(
         F.explode(F.sequence(F.to_date(F.lit(first)), F.to_date(F.lit(last)), F.expr("interval 1 month"))).alias(name)
     )
-
-
-def clip(c: Column, lo: Column, hi: Column) -> Column:
-    return F.least(F.greatest(c, lo), hi)

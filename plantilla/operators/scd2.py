@@ -59,11 +59,12 @@ def _changed(tracked: tuple[str, ...], left: str, right: str) -> Column:
     )
 
 
-def ensure_unique_source(source: DataFrame, key: str) -> None:
-    """Raise when two different source rows share a natural key in one load."""
-    dup = source.groupBy(key).count().filter(F.col("count") > 1).limit(1).collect()
-    if dup:
-        raise ValueError(f"duplicate source rows for key {key}={dup[0][0]!r}")
+def reject_clashing_rows(log: DataFrame, key: str, ts: str = "extracted_at") -> None:
+    """Raise when one extract holds two different rows for a key; all columns count, and copies are fine."""
+    row = F.xxhash64(*log.columns)
+    clash = log.groupBy(key, ts).agg(F.min(row).alias("low"), F.max(row).alias("high")).filter("low <> high").first()
+    if clash:
+        raise ValueError(f"two different source rows for {key}={clash[0]!r} at {clash[1]}")
 
 
 @dataclass
@@ -137,10 +138,8 @@ def scd2_history(log: DataFrame, spec: DimensionSpec, ts: str = "extracted_at",
     the surrogate key NULL for readers that only need the versions.
     """
     key, sk = spec.natural_key, spec.surrogate_key
+    reject_clashing_rows(log, key, ts)
     rows = spec.typed(log.select(key, *spec.attributes, ts)).dropDuplicates()
-    clash = rows.groupBy(key, ts).count().filter(F.col("count") > 1).limit(1).collect()
-    if clash:
-        raise ValueError(f"two different source rows for {key}={clash[0][0]!r} at {clash[0][1]}")
 
     by_key = Window.partitionBy(key).orderBy(ts)
     prev = [F.lag(c).over(by_key).alias(f"_prev_{c}") for c in spec.tracked]

@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
+from plantilla.session import new_shared_path
+
 MANIFEST_SCHEMA = StructType(
     [
         StructField("table_name", StringType()),
@@ -28,6 +30,7 @@ MANIFEST_SCHEMA = StructType(
         StructField("rows_added", LongType()),
         StructField("rows_closed", LongType()),
         StructField("committed_at", TimestampNTZType()),
+        StructField("number", LongType()),  # order of the commits, whatever the clock says
     ]
 )
 
@@ -50,7 +53,7 @@ class TableStore:
                     rows = []
                 else:
                     raise
-            self._cache = sorted(rows, key=lambda r: (r.committed_at, r.path or ""))
+            self._cache = sorted(rows, key=lambda r: r.number)
         return self._cache
 
     def record(self, table: str, kind: str, path: str | None, run_ts, added: int, closed: int) -> None:
@@ -59,7 +62,8 @@ class TableStore:
         Staged rows are already visible to this store object, so later steps
         of the same run read the versions earlier steps wrote.
         """
-        row = (table, kind, path, run_ts, int(added), int(closed), dt.datetime.now())
+        number = max((r.number for r in self.commits()), default=0) + 1
+        row = (table, kind, path, run_ts, int(added), int(closed), dt.datetime.now(), number)
         self._pending.append(Row(**dict(zip(MANIFEST_SCHEMA.fieldNames(), row))))
         self.commits().append(self._pending[-1])
 
@@ -94,11 +98,11 @@ class TableStore:
             self.commit()
         return path
 
-    def append_partitioned(self, table: str, df: DataFrame, column: str) -> str:
-        """Append ``df`` as a new folder partitioned by ``column`` and commit it."""
+    def replace_partitioned(self, table: str, df: DataFrame, column: str) -> str:
+        """Write ``df``, partitioned by ``column``, as the next whole version of ``table`` and commit it."""
         path = self._new_path(table)
         df.write.partitionBy(column).parquet(path)
-        self.record(table, "append", path, None, 0, 0)
+        self.record(table, "replace", path, None, 0, 0)
         self.commit()
         return path
 
@@ -155,7 +159,4 @@ class TableStore:
 
 def fresh_store_root(spark: SparkSession, name: str) -> str:
     """A new folder for a warehouse under the session's shared checkpoint folder."""
-    base = spark.sparkContext.getCheckpointDir()
-    if base is None:
-        raise RuntimeError("spark.checkpoint.dir is not set; pass an explicit warehouse folder")
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    return new_shared_path(spark, name)

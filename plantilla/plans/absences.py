@@ -108,7 +108,7 @@ def absence_days_split_by_month(spark: SparkSession, base_dir: str) -> DataFrame
 def _covered_episodes(src: SourceTables) -> DataFrame:
     """Disjoint covered day ranges per matched employee (each absent day once)."""
     episodes = merge_spells(src.spells, ["employee_id"])
-    return episodes.join(_employees(src, "department_id"), "employee_id")
+    return episodes.join(_employees(src, "department_id", "hire_date"), "employee_id")
 
 
 def working_days_absent(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -130,11 +130,13 @@ def absenteeism_rate_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
     covered = _covered_episodes(src)
     lo, hi = F.to_date(F.lit(TREND_FIRST)), F.last_day(F.to_date(F.lit(TREND_LAST)))
     clipped = covered.filter((F.col("episode_end") >= lo) & (F.col("episode_start") <= hi)).select(
-        "department_id",
+        "department_id", "hire_date",
         F.greatest("episode_start", lo).alias("s"),
         F.least("episode_end", hi).alias("e"),
     )
-    absent = split_by_month(clipped, "s", "e").groupBy("department_id", "month").agg(
+    # People hired later are not in the month's headcount, so their days don't count either.
+    in_headcount = split_by_month(clipped, "s", "e").filter(F.col("hire_date") <= F.last_day("month"))
+    absent = in_headcount.groupBy("department_id", "month").agg(
         F.sum("days").cast("long").alias("absent_days")
     )
     # Headcount: hires per department up to each month end, without a cross join:
@@ -273,7 +275,7 @@ def duplicate_fact_inflation(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many absence facts per employee repeat an already stored (date, type, days) key."""
     src = SourceTables(spark, base_dir)
     dim = W.dimension_history(src, "dim_employee", with_keys=False)
-    facts = W.absence_fact_history(src, dim, with_ids=False)
+    facts = W.absence_fact_history(src, dim, src.extract_times(), with_ids=False)
     return (
         facts.groupBy("employee_id")
         .agg(
@@ -285,11 +287,6 @@ def duplicate_fact_inflation(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def absences_current(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Mirror of the absence source: latest extracted version of each absence."""
-    return SourceTables(spark, base_dir).absences
-
-
 def typed_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every stored absence extract row, read with the declared schema."""
     return SourceTables(spark, base_dir).raw("absences")

@@ -66,7 +66,9 @@ def generate_employees(spark: SparkSession, base_dir: str, n: int = 60, seed: in
     src = SourceTables(spark, base_dir)
     depts, nd = ranked(src.current("departments"), "department_id")
     offices, no = ranked(src.current("offices"), "office_code")
-    bands = src.positions.filter(F.col("max_salary") >= F.col("min_salary"))
+    # A position may have the two ends of its band swapped.
+    ends = (F.least("min_salary", "max_salary").alias("min_salary"), F.greatest("min_salary", "max_salary").alias("max_salary"))
+    bands = src.positions.select("position_id", *ends)
     positions, np_ = ranked(bands, "position_id")
     if min(nd, no, np_) == 0:
         raise ValueError("generating employees needs departments, offices and positions")

@@ -4,9 +4,9 @@ Features are built only from data extracted before the cutoff: the
 employee's earlier review scores, absences, training and pay.  Every feature
 is an aggregate joined by ``employee_id`` (absences are reduced per employee
 first), so the feature table grows with the reviews, not with the absence
-log.  A gradient-boosted regressor with absolute loss is trained on reviews
-dated before the cutoff; a time-based hold-out decides whether it beats the
-training median, which is used instead when it does not.
+log.  A linear regression is trained on reviews dated before the cutoff.  Most of
+a score is chance, so its weights are shrunk towards zero, which keeps predictions
+near the mean where the features say little.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import datetime as dt
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +24,7 @@ from plantilla.sources.extracts import SourceTables, latest_state, valid_spells
 
 CUTOFF_DATE = dt.date(2024, 10, 1)
 CUTOFF_TS = dt.datetime(2024, 10, 1, 1, 0, 0)
-HOLDOUT_MONTHS = 6
+SHRINKAGE = 0.1
 
 FEATURES = [
     "prior_reviews", "prior_mean", "prior_last", "prior_min", "prior_max",
@@ -114,35 +114,19 @@ def review_features(src: SourceTables, rows: DataFrame) -> DataFrame:
     return out.fillna(0.0, subset=FEATURES).fillna(-1.0, subset=["prior_mean", "prior_last", "prior_min", "prior_max"])
 
 
-def _mae(df: DataFrame, pred: str) -> float:
-    v = df.agg(F.avg(F.abs(F.col(pred) - F.col("label")))).first()[0]
-    return float(v) if v is not None else float("inf")
+def review_score_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted score for every valid review dated on or after the cutoff.
 
-
-def _pipeline(seed: int) -> Pipeline:
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
-    gbt = GBTRegressor(labelCol="label", featuresCol="features", lossType="absolute", maxIter=40, maxDepth=4, seed=seed)
-    return Pipeline(stages=[assembler, gbt])
-
-
-def review_score_model(spark: SparkSession, base_dir: str, seed: int = 7) -> DataFrame:
-    """Predicted score for every valid review dated on or after the cutoff."""
+    Without a review before the cutoff there is nothing to learn, and every score is predicted as
+    the middle of the scale.
+    """
     src = SourceTables(spark, base_dir)
     valid = src.valid_reviews.select("review_id", "employee_id", "review_date", F.col("score").cast("double").alias("label"))
     train = review_features(src, valid.filter(F.col("review_date") < F.lit(CUTOFF_DATE))).checkpoint()
     target = review_features(src, valid.filter(F.col("review_date") >= F.lit(CUTOFF_DATE)).drop("label"))
-
-    split = F.add_months(F.lit(CUTOFF_DATE), -HOLDOUT_MONTHS)
-    fit_part, hold = train.filter(F.col("review_date") < split), train.filter(F.col("review_date") >= split)
-    median = train.approxQuantile("label", [0.5], 0.001)
-    fallback = median[0] if median else 3.0
-    use_model = False
-    if fit_part.limit(50).count() >= 50 and not hold.isEmpty():
-        held = _pipeline(seed).fit(fit_part).transform(hold)
-        mean_label = fit_part.agg(F.avg("label")).first()[0]
-        use_model = _mae(held, "prediction") <= _mae(hold.withColumn("_m", F.lit(mean_label)), "_m")
-    if use_model:
-        scored = _pipeline(seed).fit(train).transform(target).withColumn("_p", F.col("prediction"))
-    else:
-        scored = target.withColumn("_p", F.lit(float(fallback)))
-    return scored.select("review_id", F.least(F.greatest(F.col("_p"), F.lit(1.0)), F.lit(5.0)).cast("double").alias("predicted_score"))
+    if train.isEmpty():
+        return target.select("review_id", F.lit(3.0).alias("predicted_score"))
+    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
+    model = LinearRegression(labelCol="label", featuresCol="features", regParam=SHRINKAGE)
+    scored = Pipeline(stages=[assembler, model]).fit(train).transform(target)
+    return scored.select("review_id", F.least(F.greatest("prediction", F.lit(1.0)), F.lit(5.0)).alias("predicted_score"))

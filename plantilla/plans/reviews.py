@@ -16,11 +16,6 @@ REVIEW_YEAR = 2024
 HIRED_BY = "2024-06-30"
 
 
-def reviews_current(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Mirror of the review source: the latest extracted version of every review."""
-    return SourceTables(spark, base_dir).reviews
-
-
 def mean_review_score_by_department(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid reviews, mean, lowest and highest score per current department and year."""
     src = SourceTables(spark, base_dir)

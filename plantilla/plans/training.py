@@ -16,11 +16,6 @@ from plantilla.sources.extracts import SourceTables, is_completed
 ENROLLMENT_COLUMNS = ["employee_id", "course_id", "score", "completed_on", "status", "comments", "extracted_at"]
 
 
-def enrollments_current(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Mirror of the enrollment source: latest extracted state of each enrollment."""
-    return SourceTables(spark, base_dir).current("enrollments").select(ENROLLMENT_COLUMNS)
-
-
 def training_completion_by_course(spark: SparkSession, base_dir: str) -> DataFrame:
     """Enrolled, completed, completion rate and mean completed score per course."""
     src = SourceTables(spark, base_dir)

@@ -47,10 +47,10 @@ from plantilla.operators.facts import (
     version_segments,
 )
 from plantilla.operators.keys import assign_keys, assign_keys_counted, max_key
-from plantilla.operators.scd2 import DimensionSpec, empty_dimension, scd2_history, scd2_merge
+from plantilla.operators.scd2 import DimensionSpec, empty_dimension, reject_clashing_rows, scd2_history, scd2_merge
 from plantilla.operators.store import TableStore, fresh_store_root
 from plantilla.sources.extracts import SourceTables, latest_state, valid_spells
-from plantilla.sources.schemas import SOURCE_SCHEMAS
+from plantilla.sources.schemas import SOURCE_KEYS, SOURCE_SCHEMAS
 
 OFFICE = DimensionSpec("dim_office", "office_code", "office_sk", ("name", "city", "country"))
 DEPARTMENT = DimensionSpec("dim_department", "department_id", "department_sk", ("name", "office_code"))
@@ -164,7 +164,7 @@ def _employee_versions(dim_employee: DataFrame) -> DataFrame:
 
 
 def absence_fact_history(
-    src: SourceTables, dim_employee: DataFrame, match_on: str = "version", with_ids: bool = True
+    src: SourceTables, dim_employee: DataFrame, runs: list[dt.datetime], match_on: str = "version", with_ids: bool = True
 ) -> DataFrame:
     states = state_intervals(src.raw("absences"), ["absence_id"])
     batch = valid_spells(states).select(
@@ -175,16 +175,16 @@ def absence_fact_history(
     facts = segs.select(
         "s.absence_id", "s.date", "s.employee_id", F.col("v.valid_from").alias("employee_valid_from"),
         "v.department_id", "v.office_code", "s.absence_type", "s.total_days", "s.justified",
-        F.col("_seg").alias("loaded_at"),
+        F.col("_seg").alias("loaded_at"), "_until",
     )
-    firsts = first_appearance(facts, match_key("fact_absences", match_on), "loaded_at")
+    firsts = first_appearance(facts, match_key("fact_absences", match_on), runs)
     if not with_ids:
         return firsts.withColumn("fact_id", F.lit(None).cast("long")).select(FACT_COLUMNS["fact_absences"])
     keyed = assign_keys(firsts, ["loaded_at", "absence_id"], "fact_id", ordered=False)
     return keyed.select(FACT_COLUMNS["fact_absences"])
 
 
-def review_fact_history(src: SourceTables, dim_employee: DataFrame) -> DataFrame:
+def review_fact_history(src: SourceTables, dim_employee: DataFrame, runs: list[dt.datetime]) -> DataFrame:
     states = state_intervals(src.raw("reviews"), ["review_id"])
     batch = states.filter(F.col("score").between(1, 5) & F.col("reviewer_id").isNotNull()).select(
         "review_id", "employee_id", "reviewer_id", "_from", "_to", F.col("review_date").alias("date"), "score"
@@ -192,9 +192,9 @@ def review_fact_history(src: SourceTables, dim_employee: DataFrame) -> DataFrame
     segs = version_segments(batch, _employee_versions(dim_employee), on="employee_id")
     facts = segs.select(
         "s.review_id", "s.date", "s.employee_id", F.col("v.valid_from").alias("employee_valid_from"),
-        "s.reviewer_id", "s.score", F.col("_seg").alias("loaded_at"),
+        "s.reviewer_id", "s.score", F.col("_seg").alias("loaded_at"), "_until",
     )
-    firsts = first_appearance(facts, match_key("fact_reviews", "version"), "loaded_at")
+    firsts = first_appearance(facts, match_key("fact_reviews", "version"), runs)
     reviewers = dim_employee.select(
         F.col("employee_id").alias("reviewer_id"), "valid_from", "valid_to",
         F.col("employee_id").alias("_rid"),
@@ -207,7 +207,7 @@ def review_fact_history(src: SourceTables, dim_employee: DataFrame) -> DataFrame
     return keyed.select(FACT_COLUMNS["fact_reviews"])
 
 
-def training_fact_history(src: SourceTables, dim_employee: DataFrame) -> DataFrame:
+def training_fact_history(src: SourceTables, dim_employee: DataFrame, runs: list[dt.datetime]) -> DataFrame:
     states = state_intervals(src.raw("enrollments"), ["employee_id", "course_id"])
     ok_score = F.col("score").isNull() | F.col("score").between(0, 100)
     batch = states.filter(F.col("completed_on").isNotNull() & ok_score).select(
@@ -216,9 +216,9 @@ def training_fact_history(src: SourceTables, dim_employee: DataFrame) -> DataFra
     segs = version_segments(batch, _employee_versions(dim_employee), on="employee_id")
     facts = segs.select(
         "s.date", "s.employee_id", F.col("v.valid_from").alias("employee_valid_from"), "s.course_id",
-        "s.status", "s.score", F.col("_seg").alias("loaded_at"),
+        "s.status", "s.score", F.col("_seg").alias("loaded_at"), "_until",
     )
-    firsts = first_appearance(facts, match_key("fact_training", "version"), "loaded_at")
+    firsts = first_appearance(facts, match_key("fact_training", "version"), runs)
     keyed = assign_keys(firsts, ["loaded_at", "employee_id", "course_id"], "fact_id", ordered=False)
     return keyed.select(FACT_COLUMNS["fact_training"])
 
@@ -240,11 +240,13 @@ class Warehouse:
         root: str | None = None,
         match_on: str = "version",
         layout: str = "tables",
+        calendar_span: tuple[dt.date, dt.date] = (CALENDAR_START, CALENDAR_END),
     ):
         self.spark = spark
         self.src = SourceTables(spark, base_dir, layout)
         self.store = TableStore(spark, root or fresh_store_root(spark, "warehouse"))
         self.match_on = match_on
+        self.calendar_span = calendar_span
         self._fact_ids: dict[str, int] = {}
         self._max_sk: dict[str, int] = {}
 
@@ -273,7 +275,6 @@ class Warehouse:
         latest = self.store.latest_valid_from(list(DIMENSIONS))
         if latest is not None and run_ts < latest:
             raise ValueError(f"run_ts {run_ts} is older than stored history ({latest})")
-        first_run = not self.store.finished_runs() and not self.store.exists("dim_date")
         # A run commits atomically: its versions become visible to readers of
         # the manifest only when mark_run appends the run's manifest file.  A
         # run stopped half-way left only unreferenced folders and is redone.
@@ -281,23 +282,26 @@ class Warehouse:
             if steps is not None and step not in steps:
                 continue
             if step == "dim_date":
-                self._calendar(run_ts, first_run)
+                self._calendar(run_ts)
             elif step in DIMENSIONS:
                 self._dimension(step, run_ts)
             else:
                 self._facts(step, run_ts)
         self.store.mark_run(run_ts)
 
-    def _calendar(self, run_ts, first_run: bool) -> None:
-        if not first_run:
+    def _calendar(self, run_ts) -> None:
+        """Add the days of ``calendar_span`` that the stored calendar lacks."""
+        days = calendar(self.spark, *self.calendar_span, existing=self.dim_date()).checkpoint()
+        added = days.count()
+        if added:
+            self.store.append("dim_date", days, run_ts, added)
+        else:
             self.store.record("dim_date", "append", None, run_ts, 0, 0)
-            return
-        days = calendar(self.spark, CALENDAR_START, CALENDAR_END, existing=self.dim_date()).checkpoint()
-        self.store.append("dim_date", days, run_ts, days.count())
 
     def _dimension(self, name: str, run_ts) -> None:
         table, spec, order = DIMENSIONS[name]
         dim = self.dimension(name)
+        reject_clashing_rows(self._since_last_run(table, run_ts), spec.natural_key)
         source = self.src.as_of(table, run_ts)
         if name not in self._max_sk:
             self._max_sk[name] = max_key(dim, spec.surrogate_key)
@@ -310,15 +314,38 @@ class Warehouse:
             return
         self.store.replace(name, result.dimension, run_ts, result.added, result.closed)
 
+    def _since_last_run(self, table: str, run_ts) -> DataFrame:
+        """Source rows that no earlier run has seen."""
+        rows = self.src.raw(table).filter(F.col("extracted_at") <= F.lit(run_ts).cast("timestamp_ntz"))
+        done = [r for r in self.store.finished_runs() if r < run_ts]
+        return rows.filter(F.col("extracted_at") > F.lit(max(done)).cast("timestamp_ntz")) if done else rows
+
+    def _touched(self, table: str, run_ts) -> DataFrame:
+        """State as of the run of those records that can bring a new fact.
+
+        These are the records extracted since the last run, those of employees with a version that
+        opened since then, and those whose match key has a NULL, which equals nothing stored.
+        """
+        if not [r for r in self.store.finished_runs() if r < run_ts]:
+            return self.src.as_of(table, run_ts)
+        key = SOURCE_KEYS[table]
+        log = self.src.raw(table).filter(F.col("extracted_at") <= F.lit(run_ts).cast("timestamp_ntz"))
+        opened = self.dimension("dim_employee").filter(F.col("valid_from") == F.lit(run_ts).cast("timestamp_ntz"))
+        keys = self._since_last_run(table, run_ts).select(key)
+        keys = keys.unionByName(log.join(opened.select("employee_id"), "employee_id", "left_semi").select(key))
+        if table == "absences":
+            keys = keys.unionByName(log.filter(F.col("absence_type").isNull()).select(key))
+        return latest_state(log.join(keys.distinct(), key, "left_semi"), key)
+
     def _facts(self, name: str, run_ts) -> None:
         versions = current_versions(self.dimension("dim_employee"), "employee_id", ["department_id", "office_code"])
         stored = self.facts(name)
         ts = F.lit(run_ts).cast("timestamp_ntz")
         if name == "fact_absences":
-            batch = _bind_employee(absence_batch(self.src.as_of("absences", run_ts)), versions)
+            batch = _bind_employee(absence_batch(self._touched("absences", run_ts)), versions)
             order = ["absence_id"]
         elif name == "fact_reviews":
-            batch = _bind_employee(review_batch(self.src.as_of("reviews", run_ts)), versions.drop("department_id", "office_code"))
+            batch = _bind_employee(review_batch(self._touched("reviews", run_ts)), versions.drop("department_id", "office_code"))
             reviewers = versions.select(
                 F.col("employee_id").alias("reviewer_id"), F.col("employee_valid_from").alias("reviewer_valid_from")
             )
@@ -327,7 +354,7 @@ class Warehouse:
             )
             order = ["review_id"]
         else:
-            batch = _bind_employee(training_batch(self.src.as_of("enrollments", run_ts)), versions.drop("department_id", "office_code"))
+            batch = _bind_employee(training_batch(self._touched("enrollments", run_ts)), versions.drop("department_id", "office_code"))
             order = ["employee_id", "course_id"]
         fresh = new_facts(batch, stored, match_key(name, self.match_on)).withColumn("loaded_at", ts)
         keyed, added = assign_keys_counted(fresh, order, "fact_id", start=self._max_fact_id(name, stored), ordered=False)
@@ -342,8 +369,10 @@ class Warehouse:
             self._fact_ids[name] = max_key(stored, "fact_id")
         return self._fact_ids[name]
 
-    def refresh_all(self, runs: list[dt.datetime] | None = None, bootstrap: bool = True) -> DataFrame:
-        """Apply every run in ascending order and return the per-run report.
+    def refresh_all(
+        self, runs: list[dt.datetime] | None = None, bootstrap: bool = True, steps: tuple[str, ...] | None = None
+    ) -> DataFrame:
+        """Apply every run in ascending order and return the per-run report; ``steps`` as in ``refresh``.
 
         An empty store is bootstrapped with ``backfill`` (one set-based pass
         that commits the same tables and report rows the runs would); runs
@@ -351,9 +380,9 @@ class Warehouse:
         """
         runs = sorted(runs or self.src.extract_times())
         if bootstrap and not self.store.finished_runs() and not self.store.exists("dim_date"):
-            self.backfill(runs)
+            self.backfill(runs, steps)
         for run_ts in runs:
-            self.refresh(run_ts)
+            self.refresh(run_ts, steps)
         return self.report()
 
     def backfill(self, runs: list[dt.datetime], steps: tuple[str, ...] | None = None) -> None:
@@ -375,7 +404,7 @@ class Warehouse:
         src = _RestrictedSources(self.src, last)
         first = runs[0]
         if "dim_date" in steps:
-            days = calendar(self.spark, CALENDAR_START, CALENDAR_END)
+            days = calendar(self.spark, *self.calendar_span)
             self.store.append("dim_date", days, first, days.count())
         stats: dict[tuple, tuple[int, int]] = {}
         employees = None
@@ -392,9 +421,9 @@ class Warehouse:
             for run_ts in runs:
                 stats[(run_ts, name)] = (opened.get(run_ts, 0), closed.get(run_ts, 0))
         builders = {
-            "fact_absences": lambda: absence_fact_history(src, employees, self.match_on),
-            "fact_reviews": lambda: review_fact_history(src, employees),
-            "fact_training": lambda: training_fact_history(src, employees),
+            "fact_absences": lambda: absence_fact_history(src, employees, runs, self.match_on),
+            "fact_reviews": lambda: review_fact_history(src, employees, runs),
+            "fact_training": lambda: training_fact_history(src, employees, runs),
         }
         for name, build in builders.items():
             if name not in steps:
@@ -476,19 +505,10 @@ def scd2_employees(spark: SparkSession, base_dir: str, root: str | None = None)
 
 
 def _fact_job(spark: SparkSession, base_dir: str, name: str, root: str | None, match_on: str = "version") -> DataFrame:
-    src = SourceTables(spark, base_dir)
-    store = _store(spark, root)
-    dim = dimension_history(src, "dim_employee")
-    store.replace("dim_employee", dim)
-    dim = store.read("dim_employee", dim.schema)
-    if name == "fact_absences":
-        facts = absence_fact_history(src, dim, match_on)
-    elif name == "fact_reviews":
-        facts = review_fact_history(src, dim)
-    else:
-        facts = training_fact_history(src, dim)
-    store.append(name, facts)
-    return store.read(name, FACT_SCHEMAS[name])
+    """Apply the runs that the warehouse in ``root`` has not finished yet, and return the fact table."""
+    wh = Warehouse(spark, base_dir, root, match_on)
+    wh.refresh_all(steps=("dim_employee", name))
+    return wh.facts(name)
 
 
 def facts_absences(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:

@@ -23,11 +23,6 @@ HISTORY_FIRST, HISTORY_LAST = "2023-01-31", "2024-12-31"
 SNAPSHOT_AT = dt.datetime(2024, 1, 1, 1, 0, 0)
 
 
-def employees_current(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Mirror of the employee source: the latest extracted state of every employee."""
-    return SourceTables(spark, base_dir).employees
-
-
 def headcount_by_department(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current headcount per department, split by recorded gender."""
     emp = SourceTables(spark, base_dir).employees
@@ -127,7 +122,8 @@ def salary_change_events(spark: SparkSession, base_dir: str) -> DataFrame:
     changes = states.filter((F.col("_n") > 1) & ~F.col("salary").eqNullSafe(F.col("old_salary")))
     return changes.select(
         "employee_id", F.col("extracted_at").alias("changed_at"), "old_salary", F.col("salary").alias("new_salary"),
-        ((F.col("salary") - F.col("old_salary")).cast("double") / F.col("old_salary").cast("double") * 100).alias("change_pct"),
+        # A rise from nothing has no percentage.
+        (F.try_divide((F.col("salary") - F.col("old_salary")).cast("double"), F.col("old_salary").cast("double")) * 100).alias("change_pct"),
     )
 
 
@@ -189,56 +185,30 @@ def manager_cycles(spark: SparkSession, base_dir: str) -> DataFrame:
     return cycles_from_walks(walk_to_top(emp))
 
 
-# Most ids one e-mail row lists; a larger group is split over several rows.
-MAX_IDS_PER_ROW = 1000
-
+def shared_email_holders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Everyone whose e-mail address another current employee has too, ignoring case and outer blanks.
 
-def email_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """E-mail addresses shared by several current employees, ignoring case and outer blanks.
-
-    One row per shared address listing its employees in ascending order.  An
-    address held by more than ``MAX_IDS_PER_ROW`` employees is listed over
-    several rows (ids split by hash, each list sorted, ``employees`` the whole
-    count), so no single row or task has to gather an unbounded group.
+    One row per address and employee, with the number of employees that hold the address.
     """
     emp = SourceTables(spark, base_dir).employees.filter(F.col("email").isNotNull())
     keyed = emp.select(F.lower(F.trim("email")).alias("email_key"), "employee_id")
-    shared = (
-        keyed.groupBy("email_key").agg(F.count(F.lit(1)).cast("long").alias("employees"))
-        .filter(F.col("employees") >= 2)
-        .withColumn("_parts", F.ceil(F.col("employees") / F.lit(MAX_IDS_PER_ROW)))
-    )
-    members = keyed.join(shared, "email_key").withColumn("_part", F.pmod(F.xxhash64("employee_id"), F.col("_parts")))
-    return (
-        members.groupBy("email_key", "employees", "_part")
-        .agg(F.array_sort(F.collect_list("employee_id")).alias("employee_ids"))
-        .select("email_key", "employees", "employee_ids")
-    )
+    shared = keyed.groupBy("email_key").agg(F.count("*").alias("employees")).filter("employees > 1")
+    return keyed.join(shared, "email_key").select("email_key", "employee_id", "employees")
 
 
-def duplicate_person_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current employees who may be the same person: equal birth date and equal normalised names.
+def duplicate_person_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current employees who may be one person: equal birth date and equal normalised names.
 
-    Each group of look-alikes is reported as links from its smallest
-    employee id to every other member (``employee_a < employee_b``): a group
-    of n gives n - 1 rows, so a large group costs linear work, never all
-    pairs.  For a group of two this is the pair itself; larger groups'
-    other pairs follow by transitivity.
+    One row per member of a group of two or more; ``same_person_as`` is the group's smallest id.
     """
-    emp = SourceTables(spark, base_dir).employees
-    group = ["birth_date", "_f", "_l"]
-    keyed = emp.select(
-        "employee_id", "birth_date", name_key(F.col("first_name")).alias("_f"), name_key(F.col("last_name")).alias("_l")
-    ).filter(F.col("birth_date").isNotNull() & F.col("_f").isNotNull() & F.col("_l").isNotNull())
-    heads = (
-        keyed.groupBy(*group)
-        .agg(F.min("employee_id").alias("employee_a"), F.count(F.lit(1)).alias("_n"))
-        .filter(F.col("_n") >= 2)
-        .drop("_n")
-    )
-    return keyed.join(heads, group).filter(F.col("employee_id") != F.col("employee_a")).select(
-        "employee_a", F.col("employee_id").alias("employee_b"), "birth_date"
-    )
+    emp = SourceTables(spark, base_dir).employees.select("employee_id", "birth_date", "first_name", "last_name")
+    # Names repeat a lot, so each distinct one is normalised once.
+    names = emp.select(F.explode(F.array("first_name", "last_name")).alias("name")).distinct()
+    names = names.filter("name is not null").select("name", name_key(F.col("name")).alias("key"))
+    keyed = emp.join(names.toDF("first_name", "_first"), "first_name").join(names.toDF("last_name", "_last"), "last_name")
+    group = ["birth_date", "_first", "_last"]
+    several = keyed.groupBy(*group).agg(F.min("employee_id").alias("same_person_as"), F.count("*").alias("employees"))
+    return keyed.join(several.filter("employees > 1"), group).select("same_person_as", "employee_id", "birth_date", "employees")
 
 
 def salary_band_compliance(spark: SparkSession, base_dir: str) -> DataFrame:

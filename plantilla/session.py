@@ -32,13 +32,13 @@ CLUSTER = {
 }
 
 
-def shuffle_partitions_for(input_bytes: int, lo: int = 200, hi: int = 200_000) -> int:
-    """Initial shuffle partitions for ``input_bytes`` of input: one per ``PARTITION_BYTES``, within [lo, hi].
+def shuffle_partitions_for(input_bytes: int, lo: int = 200) -> int:
+    """Initial shuffle partitions for ``input_bytes`` of input: one per ``PARTITION_BYTES``, ``lo`` at least.
 
     Adaptive execution coalesces the partitions a stage does not need, so the
     initial number only has to be large enough for the biggest shuffle.
     """
-    return max(lo, min(hi, -(-int(input_bytes) // PARTITION_BYTES)))
+    return max(lo, -(-int(input_bytes) // PARTITION_BYTES))
 
 
 def configure(spark: SparkSession, input_bytes: int | None = None) -> SparkSession:

@@ -66,6 +66,11 @@ SOURCE_SCHEMAS: dict[str, StructType] = {
     ),
 }
 
+# Departures come from another system; none of the source database's rules cover them.
+TERMINATIONS = _schema(
+    ("termination_id", L), ("employee_id", S), ("last_day", D), ("reason", S), ("recorded_at", TS), ("extracted_at", TS),
+)
+
 # Record key of each table.
 SOURCE_KEYS: dict[str, list[str]] = {
     "offices": ["office_code"],

@@ -10,7 +10,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-SOURCE_TABLES = ("offices", "departments", "positions", "employees", "absences", "reviews", "courses", "enrollments")
+SOURCE_TABLES = ("offices", "departments", "positions", "employees", "absences", "reviews", "courses", "enrollments", "terminations")
 
 
 def duck_rows(base_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

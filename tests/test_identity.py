@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
 import unicodedata
 
 from helpers import D, T1, T2, employee, write_sources
@@ -38,38 +37,24 @@ def _current(rows):
     return list(latest.values())
 
 
-def test_duplicate_candidates_link_each_group_to_its_smallest_id(spark):
+def test_duplicate_person_groups_match_brute_force(spark):
     rows = _people()
     base = write_sources(spark, {"employees": rows})
-    got = {(r.employee_a, r.employee_b, r.birth_date) for r in workforce.duplicate_person_candidates(spark, base).collect()}
-    cur = [r for r in _current(rows) if r[3] is not None]
-    pairs = {
-        (a[0], b[0]) for a, b in itertools.combinations(sorted(cur), 2)
-        if (a[3], _norm(a[1]), _norm(a[2])) == (b[3], _norm(b[1]), _norm(b[2]))
-    }
-    assert pairs == {("E1", "E2"), ("E1", "E3"), ("E2", "E3"), ("E5", "E6"), ("E5", "E8"), ("E6", "E8")}
-    # Every link is a true pair, and the links connect exactly the groups the pairs form.
-    assert {(a, b) for a, b, _ in got} <= pairs
-    assert got == {("E1", "E2", D(1980, 2, 3)), ("E1", "E3", D(1980, 2, 3)),
-                   ("E5", "E6", D(1990, 1, 1)), ("E5", "E8", D(1990, 1, 1))}
+    groups: dict[tuple, list[str]] = {}
+    for r in _current(rows):
+        if r[3] is not None:
+            groups.setdefault((r[3], _norm(r[1]), _norm(r[2])), []).append(r[0])
+    expected = {(min(ids), i, key[0], len(ids)) for key, ids in groups.items() if len(ids) > 1 for i in ids}
+    assert len(expected) == 6
+    assert {tuple(r) for r in workforce.duplicate_person_groups(spark, base).collect()} == expected
 
 
-def test_email_conflicts_match_brute_force_and_split_large_groups(spark, monkeypatch):
+def test_shared_email_holders_match_brute_force(spark):
     rows = _people()
     base = write_sources(spark, {"employees": rows})
     groups: dict[str, list[str]] = {}
     for r in _current(rows):
         if r[6] is not None:
             groups.setdefault(r[6].strip().lower(), []).append(r[0])
-    expected = {k: sorted(v) for k, v in groups.items() if len(v) >= 2}
-    got = {r.email_key: (r.employees, r.employee_ids) for r in workforce.email_conflicts(spark, base).collect()}
-    assert got == {k: (len(v), v) for k, v in expected.items()}
-
-    monkeypatch.setattr(workforce, "MAX_IDS_PER_ROW", 1)
-    split = workforce.email_conflicts(spark, base).collect()
-    listed: dict[str, list[str]] = {}
-    for r in split:
-        assert r.employee_ids == sorted(r.employee_ids) and r.employees == len(expected[r.email_key])
-        listed.setdefault(r.email_key, []).extend(r.employee_ids)
-    assert {k: sorted(v) for k, v in listed.items()} == expected
-    assert len(split) > len(expected)
+    expected = {(email, i, len(ids)) for email, ids in groups.items() if len(ids) > 1 for i in ids}
+    assert {tuple(r) for r in workforce.shared_email_holders(spark, base).collect()} == expected

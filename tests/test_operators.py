@@ -158,4 +158,4 @@ def test_shuffle_partitions_follow_input_size():
 
     assert shuffle_partitions_for(0) == 200
     assert shuffle_partitions_for(1000 * PARTITION_BYTES + 1) == 1001
-    assert shuffle_partitions_for(100 * 2**40) == 200_000  # 100 TiB is capped; adaptive execution coalesces
+    assert shuffle_partitions_for(100 * 2**40) == 409_600

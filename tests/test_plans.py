@@ -7,16 +7,16 @@ import io
 
 import pytest
 
-from plantilla.plans import absences, calendar, quality, reviews, training, workforce
+from plantilla.plans import absences, calendar, kpis, quality, reviews, training, workforce
 
 JOBS = [
     (m, name)
-    for m in (absences, calendar, quality, reviews, training, workforce)
+    for m in (absences, calendar, kpis, quality, reviews, training, workforce)
     for name in dir(m)
     if not name.startswith("_")
     and callable(getattr(m, name))
     and getattr(getattr(m, name), "__module__", "") == m.__name__
-    and name not in {"land_sources", "calendar_dimension", "source_date_bounds"}
+    and name not in {"land_sources", "calendar_dimension", "source_date_bounds", "leaving_days"}
     and "spark" in getattr(m, name).__code__.co_varnames[:1]
 ]
 

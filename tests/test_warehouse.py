@@ -88,13 +88,13 @@ def test_replay_equals_incremental(spark, scenario, match_on):
     dim = W.dimension_history(src, "dim_employee")
     cols = [c for c in W.FACT_COLUMNS["fact_absences"] if c != "fact_id"]
     a = wh.facts("fact_absences").select(cols)
-    b = W.absence_fact_history(src, dim, match_on).select(cols)
+    b = W.absence_fact_history(src, dim, [T1, T2, T3], match_on).select(cols)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     for name, build in [("fact_reviews", W.review_fact_history), ("fact_training", W.training_fact_history)]:
         if match_on != "version":
             continue
         cols = [c for c in W.FACT_COLUMNS[name] if c != "fact_id"]
-        a, b = wh.facts(name).select(cols), build(src, dim).select(cols)
+        a, b = wh.facts(name).select(cols), build(src, dim, [T1, T2, T3]).select(cols)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
@@ -212,3 +212,58 @@ def test_absence_facts_by_month_match_day_by_day_count(spark):
     got = {(r.fact_id, r.month): r.days for r in W.absence_facts_by_month(spark, base).collect()}
     assert got == expected
     assert len(facts) == 4 and len(got) == 7
+
+
+@pytest.mark.parametrize("job", [W.facts_absences, W.facts_absences_by_employee_id, W.facts_reviews, W.facts_training])
+def test_second_call_with_one_root_adds_nothing(spark, scenario, tmp_path, job):
+    first = {tuple(r) for r in job(spark, scenario, str(tmp_path)).collect()}
+    again = job(spark, scenario, str(tmp_path)).collect()
+    assert {tuple(r) for r in again} == first
+    assert len({r["fact_id"] for r in again}) == len(again) == len(first)
+
+
+def test_unknown_absence_type_enters_at_every_run(spark):
+    # made-up absence without a type: its match key equals nothing stored
+    absences = [absence(1, "E1", D(2024, 1, 11), D(2024, 1, 12), T1, kind=None), absence(2, "E1", D(2024, 1, 3), D(2024, 1, 3), T3)]
+    base = write_sources(spark, {"employees": [employee("E1", T1), employee("E2", T2)], "absences": absences})
+    at_once, by_run = W.Warehouse(spark, base), W.Warehouse(spark, base)
+    at_once.refresh_all([T1, T2, T3])
+    by_run.refresh_all([T1, T2, T3], bootstrap=False)
+    for wh in (at_once, by_run):
+        assert sorted((r["date"].day, r["loaded_at"]) for r in wh.facts("fact_absences").collect()) == [(3, T3), (11, T1), (11, T2), (11, T3)]
+
+
+def test_every_load_rejects_rows_that_differ_anywhere(spark):
+    # made-up employee with two e-mail addresses in one extract
+    clash = [employee("E1", T1), employee("E1", T2, email="a@x.example"), employee("E1", T2, email="b@x.example")]
+    base = write_sources(spark, {"employees": clash})
+    with pytest.raises(ValueError, match="E1"):
+        W.Warehouse(spark, base).refresh_all()
+    runs = W.Warehouse(spark, base)
+    runs.refresh(T1)
+    with pytest.raises(ValueError, match="E1"):
+        runs.refresh(T2)
+
+
+def test_later_run_adds_missing_days(spark, scenario, tmp_path):
+    short = (D(2024, 1, 1), D(2024, 1, 10))
+    W.Warehouse(spark, scenario, str(tmp_path), calendar_span=short).refresh(T1)
+    wh = W.Warehouse(spark, scenario, str(tmp_path), calendar_span=(D(2024, 1, 5), D(2024, 1, 20)))
+    wh.refresh(T2)
+    assert sorted(r["date"] for r in wh.dim_date().collect()) == [D(2024, 1, d) for d in range(1, 21)]
+    assert {r["rows_added"] for r in wh.report().filter("table_name = 'dim_date'").collect()} == {10}
+
+
+def test_fact_load_spreads_an_employee_over_the_match_key(spark, scenario):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        src = SourceTables(spark, scenario)
+        versions = W.dimension_history(src, "dim_employee", with_keys=False)
+        facts = W.absence_fact_history(src, versions, [T1, T2, T3], with_ids=False)
+        plan = facts._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    window = plan.index("rank(")
+    exchange = plan.index("Exchange hashpartitioning(date", window)
+    assert "absence_type" in plan[exchange : plan.index("\n", exchange)] and exchange < plan.index("SortMergeJoin")
+    assert plan.count("SortMergeJoin") == 1
