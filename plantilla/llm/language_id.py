@@ -7,7 +7,8 @@ zero.  Its scores are then divided by one temperature, fitted on rows kept back
 that they read as probabilities.
 
 Document frequencies come from every labelled text.  The weights are fitted on the driver, on a
-sample of at most ``TRAIN_ROWS`` labelled texts spread evenly over the languages.
+sample of about ``TRAIN_ROWS`` labelled texts and never twice as many, spread evenly over the
+languages; of these at most ``LANGUAGES``, the most common ones, are learned.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from plantilla.llm.tables import read
 
 COLUMNS = 1 << 14
 TRAIN_ROWS = 2000
+LANGUAGES = 100
 EPOCHS = 3
 RATE, SMOOTHING, ABSOLUTE, SQUARED = 0.5, 1.0, 0.02, 0.01
 UNKNOWN = "und"
@@ -106,7 +108,8 @@ def document_frequencies(texts: DataFrame) -> tuple[int, np.ndarray]:
 
 def labelled_sample(labelled: DataFrame) -> pd.DataFrame:
     """Features of about ``TRAIN_ROWS`` texts, as many of each language as there are, up to an even share."""
-    sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().orderBy(F.desc("count")).limit(TRAIN_ROWS // 20).collect()}
+    common = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES)
+    sizes = {row["lang"]: row["count"] for row in common.collect()}
     if not sizes:
         return pd.DataFrame({"lang": [], "columns": [], "counts": []})
     share = TRAIN_ROWS / len(sizes)
