@@ -21,7 +21,7 @@ def spark():
     from plantilla.session import local_session
 
     session = local_session(cpus=8, shuffle_partitions=8, app="plantilla-tests")
-    if session.sparkContext.getCheckpointDir() is None:
+    if session.conf.get("spark.checkpoint.dir", None) is None:
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="plantilla-test-ckpt-"))
     yield session
 
