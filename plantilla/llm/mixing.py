@@ -29,23 +29,33 @@ STEPS = 30
 CLOSE = 1e-4  # largest accepted gap to a target, as a share of all tokens
 
 
-def measures(text: Column) -> Column:
-    """``tokens`` (words between white space) and the classifier's measures; all 0 without words."""
-    words = F.filter(F.split(text, WHITE_SPACE), lambda w: w != "")
-    chars = F.length(text).cast("double")
-    n = F.size(words).cast("double")
-
-    def share(part: Column, whole: Column) -> Column:
-        return F.when(whole > 0, part / whole).otherwise(0.0)
-
-    return F.struct(
-        F.size(words).cast("long").alias("tokens"),
-        F.log1p(n).alias("length"),
-        share(F.size(F.array_distinct(words)).cast("double"), n).alias("variety"),
-        share(F.length(F.regexp_replace(text, r"[\p{L}\s]+", "")).cast("double"), chars).alias("symbols"),
-        share(F.length(F.regexp_replace(text, r"[^\p{Lu}]+", "")).cast("double"), chars).alias("capitals"),
-        F.log1p(share(chars, n)).alias("word_length"),
-        share(chars - F.length(F.replace(text, F.lit("\n"), F.lit(""))), n).alias("lines"),
+def with_measures(docs: DataFrame, *kept: str) -> DataFrame:
+    """The ``kept`` columns, ``tokens`` (words between white space) and the classifier's measures; all 0 without words."""
+    text = docs.select(*kept, text_or_empty("text").alias("text"))
+    # The words are a column of their own, so that a text is split once for all measures.
+    split = text.select("*", F.array_remove(F.split("text", WHITE_SPACE), "").alias("words"))
+    counted = split.select(
+        *kept,
+        F.size("words").cast("long").alias("tokens"),
+        F.size(F.array_distinct("words")).cast("double").alias("distinct"),
+        F.length("text").cast("double").alias("chars"),
+        F.length(F.regexp_replace("text", r"[\p{L}\s]+", "")).cast("double").alias("marks"),
+        F.length(F.regexp_replace("text", r"[^\p{Lu}]+", "")).cast("double").alias("upper"),
+        F.length(F.replace("text", F.lit("\n"), F.lit(""))).cast("double").alias("unbroken"),
+    )
+
+    def share(part: str | Column, whole: str) -> Column:
+        return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
+
+    return counted.select(
+        *kept,
+        "tokens",
+        F.log1p("tokens").alias("length"),
+        share("distinct", "tokens").alias("variety"),
+        share("marks", "chars").alias("symbols"),
+        share("upper", "chars").alias("capitals"),
+        F.log1p(share("chars", "tokens")).alias("word_length"),
+        share(F.col("chars") - F.col("unbroken"), "tokens").alias("lines"),
     )
 
 
@@ -60,8 +70,8 @@ class Mixture:
     most: float = 1.0  # highest rate
     steps: list[list[float]] = field(default_factory=list)
 
-    def probabilities(self) -> list[Column]:
-        """Each domain's probability, from normal distributions of the measures within it."""
+    def scores(self) -> list[Column]:
+        """Each domain's log likelihood, from a normal distribution of the measures within it."""
         scores = []
         for prior, mean, covariance in zip(self.log_priors, self.means, self.covariances, strict=True):
             inverse = np.linalg.inv(covariance)
@@ -73,7 +83,7 @@ class Mixture:
             ]
             constant = prior - 0.5 * np.linalg.slogdet(covariance)[1]
             scores.append(F.lit(float(constant)) - 0.5 * reduce(Column.__add__, terms))
-        return [1 / reduce(Column.__add__, [F.exp(F.least(other - own, F.lit(700.0))) for other in scores]) for own in scores]
+        return scores
 
     def rate(self) -> Column:
         """The rate after the steps so far, from the columns ``p0``, ``p1`` ... of the probabilities."""
@@ -85,7 +95,14 @@ class Mixture:
 
 
 def with_probabilities(measured: DataFrame, mixture: Mixture) -> DataFrame:
-    return measured.withColumns({f"p{d}": p for d, p in enumerate(mixture.probabilities())})
+    """Add each domain's probability as ``p0``, ``p1`` ..., in the mixture's order of domains."""
+    scored = measured.withColumns({f"s{d}": score for d, score in enumerate(mixture.scores())})
+    names = [f"s{d}" for d in range(len(mixture.domains))]
+    shares = {
+        f"p{d}": 1 / reduce(Column.__add__, [F.exp(F.least(F.col(other) - F.col(own), F.lit(700.0))) for other in names])
+        for d, own in enumerate(names)
+    }
+    return scored.withColumns(shares).drop(*names)
 
 
 def learn_domains(measured: DataFrame, labels: DataFrame, domains: list[str]) -> Mixture:
@@ -157,7 +174,7 @@ def mixture_rates(
     Null and empty texts have no tokens and the rate that their measures, all 0, lead to.  In a
     corpus without tokens or labels every rate is 1.  Repeated rows get the same rate and copies.
     """
-    measured = stored(docs.select("doc_id", measures(text_or_empty("text")).alias("m")).select("doc_id", "m.*"), "measures")
+    measured = stored(with_measures(docs, "doc_id"), "measures")
     mixture = learn_domains(measured, labels, sorted(shares))
     mixture.most = most
     fit_rates(measured, mixture, shares)
@@ -173,8 +190,8 @@ def mixed(docs: DataFrame, labels: DataFrame, shares: dict[str, float], most: fl
     Rates are worked out anew from each text, which is cheaper than a join that moves the texts.
     """
     _, mixture = mixture_rates(docs, labels, shares, most)
-    measured = docs.select(F.struct("*").alias("row"), "doc_id", measures(text_or_empty("text")).alias("m"))
-    rated = with_probabilities(measured.select("row", "doc_id", "m.*"), mixture).withColumn("n", copies(mixture.rate()))
+    measured = with_measures(docs.select(F.struct("*").alias("row"), "doc_id", "text"), "row", "doc_id")
+    rated = with_probabilities(measured, mixture).withColumn("n", copies(mixture.rate()))
     return rated.filter("n > 0").select("row", F.explode(F.sequence(F.lit(1), "n"))).select("row.*")
 
 
