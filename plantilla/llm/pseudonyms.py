@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from plantilla.llm.tables import read
 
 ROUNDS = 8
+PIECE = 80
 ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1), dt.date(2099, 12, 31)
 
@@ -58,7 +59,13 @@ def permuted(value: int, size: int, key: bytes, format: str) -> int:
 
 
 def same_format(text: str, key: bytes, format: str) -> str:
-    """Letters and digits exchanged for others of their kind; all other characters stay in place."""
+    """Letters and digits exchanged for others of their kind; all other characters stay in place.
+
+    Long values are taken in pieces of ``PIECE`` characters.
+    """
+    if len(text) > PIECE:
+        pieces = [text[i : i + PIECE] for i in range(0, len(text), PIECE)]
+        return "".join(same_format(piece, key, f"{format}{i}") for i, piece in enumerate(pieces))
     kinds = [next((a for a in ALPHABETS if char in a), None) for char in text]
     if format == "secret" and re.fullmatch("[0-9a-f]{16,}", text):
         kinds = ["0123456789abcdef"] * len(text)

@@ -52,6 +52,12 @@ def test_other_texts_stay_as_they_are():
         assert pseudonymised(text, KEY) == text
 
 
+def test_very_long_values():
+    long = "password: " + "Ab1-" * 50_000 + " " + "9" * 100_000 + " " + "a" * 100_000 + "@c.example"
+    found = pseudonymised(long, KEY)
+    assert len(found) == len(long) and "Ab1-Ab1" not in found and "aaaaaaaa" not in found
+
+
 def test_every_row_is_returned(spark):
     texts = ["mail ab@c.example", None, "", "clean", "x 97.51.17.173 " * 20_000]
     found = {r["doc_id"]: (r["text"], r["changed"]) for r in without_personal_data(documents(spark, texts), KEY).collect()}
