@@ -128,7 +128,7 @@ def learn_domains(measured: DataFrame, labels: DataFrame, domains: list[str]) ->
     return mixture
 
 
-def fit_rates(measured: DataFrame, mixture: Mixture, shares: dict[str, float]) -> None:
+def fit_rates(known: DataFrame, mixture: Mixture, shares: dict[str, float]) -> None:
     """Take gradient steps until every domain's expected tokens are close to its target, or stay where they are.
 
     The mixture is as large as it can be with the domain that is shortest of its share at the
@@ -136,7 +136,6 @@ def fit_rates(measured: DataFrame, mixture: Mixture, shares: dict[str, float]) -
     """
     if not mixture.domains:
         return
-    known = with_probabilities(measured, mixture)
     totals = [F.sum(F.col("tokens") * F.col(f"p{d}") * F.col("rate")) for d in range(len(mixture.domains))]
     weights = np.array([shares[d] for d in mixture.domains]) / sum(shares[d] for d in mixture.domains)
     whole = last = None
@@ -177,8 +176,10 @@ def mixture_rates(
     measured = stored(with_measures(docs, "doc_id"), "measures")
     mixture = learn_domains(measured, labels, sorted(shares))
     mixture.most = most
-    fit_rates(measured, mixture, shares)
-    rated = with_probabilities(measured, mixture).withColumn("rate", mixture.rate())
+    # Kept, so that the many steps only plan and read a few numbers a document.
+    known = stored(with_probabilities(measured, mixture).drop(*MEASURES), "probabilities")
+    fit_rates(known, mixture, shares)
+    rated = known.withColumn("rate", mixture.rate())
     by_domain = F.create_map(*[x for d, name in enumerate(mixture.domains) for x in (F.lit(name), F.col(f"p{d}"))])
     by_domain = by_domain.cast("map<string,double>")
     return rated.select("doc_id", "tokens", "rate", copies(F.col("rate")).alias("copies"), by_domain.alias("domains")), mixture
