@@ -188,12 +188,13 @@ def mixture_rates(
 def mixed(docs: DataFrame, labels: DataFrame, shares: dict[str, float], most: float = 1.0) -> DataFrame:
     """The mixture itself: the rows of ``docs`` with all their columns, each as often as its copies say.
 
-    Rates are worked out anew from each text, which is cheaper than a join that moves the texts.
+    Rows that repeat a ``doc_id`` all get the copies of one of them.
     """
-    _, mixture = mixture_rates(docs, labels, shares, most)
-    measured = with_measures(docs.select(F.struct("*").alias("row"), "doc_id", "text"), "row", "doc_id")
-    rated = with_probabilities(measured, mixture).withColumn("n", copies(mixture.rate()))
-    return rated.filter("n > 0").select("row", F.explode(F.sequence(F.lit(1), "n"))).select("row.*")
+    rates, _ = mixture_rates(docs, labels, shares, most)
+    # Stored, so that the planner doesn't work the rates out again to drop documents early.
+    used = stored(rates.filter("copies > 0").select(F.col("doc_id").alias("id"), "copies").dropDuplicates(["id"]), "copies")
+    rows = docs.select(F.struct("*").alias("row"), "doc_id").join(used, F.col("doc_id").eqNullSafe(F.col("id")))
+    return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 # Wanted shares of tokens.  Poor texts usually have more than theirs, so only they are thinned out.
