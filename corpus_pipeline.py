@@ -48,9 +48,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
 
 
 def mix_by_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Thin out poor texts until good ones have their share of all tokens."""
+    """Thin out poor texts until they have no more than their share of all tokens."""
     labels = mixing.quality_domains(read(spark, base_dir, "labels"))
-    return mixing.mixed(docs, labels, mixing.QUALITY_SHARES)
+    return mixing.mixed(docs, labels, mixing.QUALITY_SHARES, limited=mixing.QUALITY_LIMITED)
 
 
 def encode(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

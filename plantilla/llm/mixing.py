@@ -14,6 +14,7 @@ kept per document.
 from __future__ import annotations
 
 import math
+from collections.abc import Collection
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -128,7 +129,17 @@ def learn_domains(measured: DataFrame, labels: DataFrame, domains: list[str]) ->
     return mixture
 
 
-def fit_rates(known: DataFrame, mixture: Mixture, shares: dict[str, float]) -> None:
+def targets(shares: np.ndarray, limited: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """The share of each domain to aim at: a limited one keeps what it has below its share, the others take up the rest."""
+    aims = shares / shares.sum()
+    aims[limited] = np.minimum(aims, tokens / (tokens.sum() or 1.0))[limited]
+    others = aims[~limited].sum()
+    if others:
+        aims[~limited] *= (1 - aims[limited].sum()) / others
+    return aims
+
+
+def fit_rates(known: DataFrame, mixture: Mixture, shares: dict[str, float], limited: Collection[str] = ()) -> None:
     """Take gradient steps until every domain's expected tokens are close to its target, or stay where they are.
 
     The mixture is as large as it can be with the domain that is shortest of its share at the
@@ -137,12 +148,13 @@ def fit_rates(known: DataFrame, mixture: Mixture, shares: dict[str, float]) -> N
     if not mixture.domains:
         return
     totals = [F.sum(F.col("tokens") * F.col(f"p{d}") * F.col("rate")) for d in range(len(mixture.domains))]
-    weights = np.array([shares[d] for d in mixture.domains]) / sum(shares[d] for d in mixture.domains)
     whole = last = None
     for _ in range(STEPS):
         now = np.array([x or 0.0 for x in known.withColumn("rate", mixture.rate()).agg(*totals).first()])
         if whole is None:
             whole = now
+            only_limited = np.array([d in limited for d in mixture.domains])
+            weights = targets(np.array([shares[d] for d in mixture.domains], float), only_limited, whole)
             wanted = mixture.most * weights * min((now[weights > 0] / weights[weights > 0])[now[weights > 0] > 0], default=0.0)
         gap = now - wanted
         near = CLOSE * whole.sum()
@@ -160,15 +172,16 @@ def copies(rate: Column) -> Column:
 
 
 def mixture_rates(
-    docs: DataFrame, labels: DataFrame, shares: dict[str, float], most: float = 1.0
+    docs: DataFrame, labels: DataFrame, shares: dict[str, float], most: float = 1.0, limited: Collection[str] = ()
 ) -> tuple[DataFrame, Mixture]:
     """Rate of every document, and the fitted mixture.
 
     ``docs`` needs ``doc_id`` and ``text``, ``labels`` needs ``doc_id`` and ``domain``; other columns are
     ignored.  ``shares`` has the wanted share of tokens by domain.  Labels of other domains, null
     ones and those of unknown documents are ignored, and so are domains without any label.
-    ``most`` is the highest rate: 1 repeats no document.  Returns one row per input row: ``doc_id``, ``tokens``, ``rate``, ``copies`` and
-    ``domains``, the probability of every domain.
+    ``most`` is the highest rate: 1 repeats no document.  The share of a ``limited`` domain is an upper
+    bound: if it has less, no other domain is thinned out to make up for it.  Returns one row per
+    input row: ``doc_id``, ``tokens``, ``rate``, ``copies`` and ``domains``, the probability of every domain.
 
     Null and empty texts have no tokens and the rate that their measures, all 0, lead to.  In a
     corpus without tokens or labels every rate is 1.  Repeated rows get the same rate and copies.
@@ -178,27 +191,30 @@ def mixture_rates(
     mixture.most = most
     # Kept, so that the many steps only plan and read a few numbers a document.
     known = stored(with_probabilities(measured, mixture).drop(*MEASURES), "probabilities")
-    fit_rates(known, mixture, shares)
+    fit_rates(known, mixture, shares, limited)
     rated = known.withColumn("rate", mixture.rate())
     by_domain = F.create_map(*[x for d, name in enumerate(mixture.domains) for x in (F.lit(name), F.col(f"p{d}"))])
     by_domain = by_domain.cast("map<string,double>")
     return rated.select("doc_id", "tokens", "rate", copies(F.col("rate")).alias("copies"), by_domain.alias("domains")), mixture
 
 
-def mixed(docs: DataFrame, labels: DataFrame, shares: dict[str, float], most: float = 1.0) -> DataFrame:
+def mixed(
+    docs: DataFrame, labels: DataFrame, shares: dict[str, float], most: float = 1.0, limited: Collection[str] = ()
+) -> DataFrame:
     """The mixture itself: the rows of ``docs`` with all their columns, each as often as its copies say.
 
     Rows that repeat a ``doc_id`` all get the copies of one of them.
     """
-    rates, _ = mixture_rates(docs, labels, shares, most)
+    rates, _ = mixture_rates(docs, labels, shares, most, limited)
     # Stored, so that the planner doesn't work the rates out again to drop documents early.
     used = stored(rates.filter("copies > 0").select(F.col("doc_id").alias("id"), "copies").dropDuplicates(["id"]), "copies")
     rows = docs.select(F.struct("*").alias("row"), "doc_id").join(used, F.col("doc_id").eqNullSafe(F.col("id")))
     return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
-# Wanted shares of tokens.  Poor texts usually have more than theirs, so only they are thinned out.
+# Wanted shares of tokens.  That of poor texts is a limit, so good ones never go for lack of poor ones.
 QUALITY_SHARES = {"good": 0.95, "poor": 0.05}
+QUALITY_LIMITED = ("poor",)
 
 
 def quality_domains(labels: DataFrame) -> DataFrame:
@@ -208,4 +224,4 @@ def quality_domains(labels: DataFrame) -> DataFrame:
 def document_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rates that bring all documents to the wanted shares of good and poor texts."""
     labels = quality_domains(read(spark, base_dir, "labels"))
-    return mixture_rates(read(spark, base_dir, "documents"), labels, QUALITY_SHARES)[0]
+    return mixture_rates(read(spark, base_dir, "documents"), labels, QUALITY_SHARES, limited=QUALITY_LIMITED)[0]

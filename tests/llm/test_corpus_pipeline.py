@@ -21,6 +21,14 @@ def test_stages_keep_the_columns_and_the_clean_documents(spark, tmp_path):
     assert corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).count() == 40
 
 
+def test_mixing_keeps_good_documents_when_poor_ones_are_few(spark, tmp_path):
+    good = [" ".join(words(80, i)) for i in range(200)]
+    poor = [" ".join(f"{w.upper()}#!%" for w in words(40 + i, i)) for i in range(8)]
+    labels = spark.createDataFrame([(i + 1, int(i < 200)) for i in range(208)], "doc_id long, quality int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.mix_by_quality(spark, documents(spark, good + poor), str(tmp_path)).count() == 208
+
+
 def test_whole_run(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     found = corpus_pipeline.run(spark, sf001)

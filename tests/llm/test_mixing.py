@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from corpus import documents, words
 
@@ -27,6 +28,19 @@ def test_expected_tokens_match_the_shares(spark, share, most):
     assert sum(right) >= 0.99 * len(right)
 
 
+def test_scarce_limited_domain_costs_no_other_tokens(spark):
+    docs, labels = corpus(spark)
+    scarce = docs.filter("doc_id > 600 or (doc_id - 1) % 3 > 0 or doc_id < 40")
+    shares = {"prose": 0.9, "noise": 0.1}
+    found = mixture_rates(scarce, labels, shares, limited=["noise"])[0].collect()
+    tokens = {d: sum(r["tokens"] * r["domains"][d] for r in found) for d in shares}
+    assert 0 < tokens["noise"] < 0.1 * sum(tokens.values())
+    assert {r["rate"] for r in found} == {1.0}
+    # With more than its share, it is thinned out as before.
+    free, bound = (mixture_rates(docs, labels, shares, limited=limited)[1].steps for limited in ((), ["noise"]))
+    assert np.allclose(free, bound) and len(free)
+
+
 def test_mixture_repeats_whole_rows(spark):
     docs, labels = corpus(spark)
     shares = {"prose": 0.2, "noise": 0.8}
