@@ -28,6 +28,17 @@ FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1), dt.date(2099, 12, 31)
 
 EMAIL = re.compile(r"(?<![\w.+-])([\w.+-]+)(@[\w-]+(?:\.[\w-]+)+)")
 SECRET = re.compile(r"""(?i)(\b(?:token|secret|password|passwd|api[_-]?key|access[_-]?key)\s*[=:]\s*["']?)([^\s"']{6,})""")
+# Characters of an IBAN by country.
+IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+        25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+        29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
 # Formats that start with a digit, a plus sign or, for IBANs, a country; the order decides where several fit.
 NUMBER = re.compile(
     r"""(?<![\w.])(?:
@@ -109,11 +120,20 @@ def card(text: str, key: bytes) -> str:
     return relaid(text, f"{body}{luhn(body)}")
 
 
+def valid_iban(text: str) -> str:
+    """The IBAN that ``text`` starts with, as long as its country's are, or else the whole of it; empty if neither is valid."""
+    places = [i for i, char in enumerate(text, 1) if char != " "]
+    for length in (IBAN_LENGTHS.get(text[:2], len(places)), len(places)):
+        found = text[: places[min(length, len(places)) - 1]]
+        plain = found.replace(" ", "")
+        if iban_check(plain[:2], plain[4:]) == int(plain[2:4]):
+            return found
+    return ""
+
+
 def iban(text: str, key: bytes) -> str:
     plain = text.replace(" ", "")
-    country, check, account = plain[:2], plain[2:4], plain[4:]
-    if iban_check(country, account) != int(check):
-        return text
+    country, account = plain[:2], plain[4:]
     account = same_format(account, key, f"iban{country}")
     return relaid(text, f"{country}{iban_check(country, account):02d}{account}")
 
@@ -158,7 +178,17 @@ def pseudonymised(text: str, key: bytes) -> str:
     text = SECRET.sub(lambda m: m[1] + same_format(m[2], key, "secret"), text)
     if "@" in text:
         text = EMAIL.sub(lambda m: same_format(m[1], key, f"email{m[2].lower()}") + m[2], text)
-    return NUMBER.sub(lambda m: KINDS[m.lastgroup](m[0], key), text)
+    parts, done, at = [], 0, 0
+    while match := NUMBER.search(text, at):
+        start, value = match.start(), match[0]
+        if match["iban"]:
+            value = valid_iban(value)
+        # An IBAN's pattern may reach into what follows, so the search goes on right behind the valid part.
+        at = start + (len(value) or 4)
+        if value:
+            parts += text[done:start], KINDS[match.lastgroup](value, key)
+            done = at
+    return "".join(parts) + text[done:]
 
 
 def without_personal_data(docs: DataFrame, key: bytes) -> DataFrame:

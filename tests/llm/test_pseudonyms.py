@@ -42,6 +42,20 @@ def test_check_digits_stay_valid():
     assert iban_check("GB", account[4:]) == int(account[2:4])
 
 
+# Made-up accounts, as printed in examples of the format.
+@pytest.mark.parametrize("account", ["AT61 1904 3002 3457 3201", "ES9121000418450200051332", "BE68 5390 0754 7034", "NO93 8601 1117 947"])
+@pytest.mark.parametrize("after", ["", " Betrag", " EUR 20", " BIC ABCDEF12", " 2024 A", "EUR"])
+def test_iban_ends_where_its_country_says(account, after):
+    other = pseudonymised(account, KEY)
+    assert other != account and pseudonymised(f"an {account}{after}", KEY) == f"an {other}{after}"
+
+
+def test_value_behind_a_supposed_iban_is_found():
+    card = "4111 1111 1111 1111"
+    for before in ("AT61 1904 3002 3457 3201", "AB12"):
+        assert pseudonymised(f"{before} {card}", KEY) == f"{pseudonymised(before, KEY)} {pseudonymised(card, KEY)}"
+
+
 @pytest.mark.parametrize("size", [1, 2, 10, 365, 1000])
 def test_permutation_is_one_to_one(size):
     assert sorted(permuted(i, size, KEY, "x") for i in range(size)) == list(range(size))
