@@ -146,15 +146,22 @@ def address(text: str, key: bytes) -> str:
 
 
 def date(text: str, key: bytes) -> str:
+    """Another date written alike.  The month comes first only where the day can't."""
     pattern = "%Y-%m-%d" if text[4] == "-" else f"%d{text[2]}%m{text[2]}%Y"
+    month_first = text[4] != "-" and int(text[3:5]) > 12
+    if month_first:
+        pattern = f"%m{text[2]}%d{text[2]}%Y"
     try:
         day = dt.datetime.strptime(text, pattern).date()
     except ValueError:
         return text
     if not FIRST_DAY <= day <= LAST_DAY:
         return text
-    moved = permuted((day - FIRST_DAY).days, (LAST_DAY - FIRST_DAY).days + 1, key, "date")
-    return (FIRST_DAY + dt.timedelta(moved)).strftime(pattern)
+    while True:  # with the month first, walk on to a day that can only be read so, as no other date gets it
+        moved = permuted((day - FIRST_DAY).days, (LAST_DAY - FIRST_DAY).days + 1, key, "date")
+        day = FIRST_DAY + dt.timedelta(moved)
+        if not month_first or day.day > 12:
+            return day.strftime(pattern)
 
 
 def phone(text: str, key: bytes) -> str:

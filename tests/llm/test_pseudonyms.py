@@ -17,6 +17,8 @@ VALUES = {
     "97.51.17.173": r"\d{1,3}(\.\d{1,3}){3}",
     "1987-02-28": r"(19|20)\d\d-[01]\d-[0-3]\d",
     "31/12/1999": r"[0-3]\d/[01]\d/(19|20)\d\d",
+    "12/25/1990": r"[01]\d/(1[3-9]|[23]\d)/(19|20)\d\d",
+    "02.29.2000": r"[01]\d\.(1[3-9]|[23]\d)\.(19|20)\d\d",
     "+1 (017) 555-7713": r"\+1 \(\d{3}\) \d{3}-\d{4}",
     "555-123-4567": r"\d{3}-\d{3}-\d{4}",
     "078-05-1120": r"\d{3}-\d{2}-\d{4}",
@@ -61,8 +63,14 @@ def test_permutation_is_one_to_one(size):
     assert sorted(permuted(i, size, KEY, "x") for i in range(size)) == list(range(size))
 
 
+def test_dates_never_share_a_pseudonym():
+    dates = [f"{a:02}/{b:02}/1990" for a in range(1, 29) for b in range(1, 29) if min(a, b) <= 12]
+    found = {pseudonymised(date, KEY) for date in dates}
+    assert len(found) == len(dates)
+
+
 def test_other_texts_stay_as_they_are():
-    for text in ("", "version 3.", "CC BY-NC 4.0.", "300.1.1.1", "2023-02-30", "in 2024, 12 of 345", "a @ b", "1.2.3.4.5"):
+    for text in ("", "version 3.", "CC BY-NC 4.0.", "300.1.1.1", "2023-02-30", "02/30/2023", "13/13/2023", "in 2024, 12 of 345", "a @ b", "1.2.3.4.5"):
         assert pseudonymised(text, KEY) == text
 
 
