@@ -13,7 +13,12 @@ import datetime as dt
 import hashlib
 import re
 import secrets
+import sys
+import unicodedata
+from collections import defaultdict
 from collections.abc import Callable
+from functools import lru_cache
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +31,16 @@ PIECE = 80
 ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1), dt.date(2099, 12, 31)
 
-EMAIL = re.compile(r"(?<![\w.+-])([\w.+-]+)(@[\w-]+(?:\.[\w-]+)+)")
+
+def marks() -> str:
+    """Accents and vowel signs that follow a letter, which ``\\w`` leaves out, as ranges for a pattern."""
+    found = [code for code in range(sys.maxunicode + 1) if unicodedata.category(chr(code))[0] == "M"]
+    runs = [[code for _, code in run] for _, run in groupby(enumerate(found), lambda pair: pair[1] - pair[0])]
+    return "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs)
+
+
+LETTER = rf"\w{marks()}"
+EMAIL = re.compile(rf"(?<![{LETTER}.+-])([{LETTER}.+-]+)(@[{LETTER}-]+(?:\.[{LETTER}-]+)+)")
 SECRET = re.compile(r"""(?i)(\b(?:token|secret|password|passwd|api[_-]?key|access[_-]?key)\s*[=:]\s*["']?)([^\s"']{6,})""")
 # Characters of an IBAN by country.
 IBAN_LENGTHS = {
@@ -69,15 +83,37 @@ def permuted(value: int, size: int, key: bytes, format: str) -> int:
             return value
 
 
+@lru_cache(maxsize=1)
+def other_alphabets() -> dict[tuple[str, str], str]:
+    """Letters and digits beyond ASCII by category and script."""
+    found = defaultdict(list)
+    for char in map(chr, range(128, sys.maxunicode + 1)):
+        if char.isalnum():
+            found[category_and_script(char)].append(char)
+    return {kind: "".join(chars) for kind, chars in found.items()}
+
+
+def category_and_script(char: str) -> tuple[str, str]:
+    return unicodedata.category(char), unicodedata.name(char, "").split(" ")[0]
+
+
+def alphabet(char: str) -> str | None:
+    """The characters that ``char`` may be exchanged for, itself included; none if it is no letter or digit."""
+    if char.isascii():
+        return next((a for a in ALPHABETS if char in a), None)
+    return other_alphabets()[category_and_script(char)] if char.isalnum() else None
+
+
 def same_format(text: str, key: bytes, format: str) -> str:
-    """Letters and digits exchanged for others of their kind; all other characters stay in place.
+    """Letters and digits exchanged for others of their kind and script; all other characters stay in place.
 
-    Long values are taken in pieces of ``PIECE`` characters.
+    Long values are taken in pieces of ``PIECE`` characters, or half as many where large alphabets occur.
     """
-    if len(text) > PIECE:
-        pieces = [text[i : i + PIECE] for i in range(0, len(text), PIECE)]
+    longest = PIECE if text.isascii() else PIECE // 2
+    if len(text) > longest:
+        pieces = [text[i : i + longest] for i in range(0, len(text), longest)]
         return "".join(same_format(piece, key, f"{format}{i}") for i, piece in enumerate(pieces))
-    kinds = [next((a for a in ALPHABETS if char in a), None) for char in text]
+    kinds = [alphabet(char) for char in text]
     if format == "secret" and re.fullmatch("[0-9a-f]{16,}", text):
         kinds = ["0123456789abcdef"] * len(text)
     value, size = 0, 1
@@ -181,7 +217,10 @@ KINDS: dict[str, Callable[[str, bytes], str]] = {
 
 
 def pseudonymised(text: str, key: bytes) -> str:
-    """``text`` with every value of a known format exchanged; all else stays as it is."""
+    """``text`` with every value of a known format exchanged; all else stays as it is.
+
+    Letters of any script count as part of the e-mail address that they stand right before.
+    """
     text = SECRET.sub(lambda m: m[1] + same_format(m[2], key, "secret"), text)
     if "@" in text:
         text = EMAIL.sub(lambda m: same_format(m[1], key, f"email{m[2].lower()}") + m[2], text)

@@ -63,6 +63,18 @@ def test_permutation_is_one_to_one(size):
     assert sorted(permuted(i, size, KEY, "x") for i in range(size)) == list(range(size))
 
 
+# Made-up names in several scripts, one with a separate accent and one with vowel signs.
+@pytest.mark.parametrize("name", ["иван.петров", "γιώργος", "王小明", "josé.núñez7", "jose\u0301", "रामकुमार", "李" * 200])
+def test_email_names_of_all_scripts(name):
+    found = pseudonymised(f"an {name}@mail.example, b", KEY)
+    assert found.startswith("an ") and found.endswith("@mail.example, b")
+    other = found[3:-16]
+    assert len(other) == len(name) and [c.isalnum() for c in other] == [c.isalnum() for c in name]
+    same = sum(a == b for a, b in zip(name, other, strict=True) if a.isalnum())
+    assert same <= len(name) / 3
+    assert pseudonymised(f"{name}@mail.example", KEY) == f"{other}@mail.example"
+
+
 def test_dates_never_share_a_pseudonym():
     dates = [f"{a:02}/{b:02}/1990" for a in range(1, 29) for b in range(1, 29) if min(a, b) <= 12]
     found = {pseudonymised(date, KEY) for date in dates}
