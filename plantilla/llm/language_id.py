@@ -7,8 +7,8 @@ zero.  Its scores are then divided by one temperature, fitted on rows kept back
 that they read as probabilities.
 
 Document frequencies come from every labelled text.  The weights are fitted on the driver, on a
-sample of about ``TRAIN_ROWS`` labelled texts and never twice as many, spread evenly over the
-languages; of these at most ``LANGUAGES``, the most common ones, are learned.
+sample of about ``TRAIN_ROWS`` labelled texts, spread evenly over the languages.  All languages are
+learned: where they are many, the sample grows, so that each has about ``LEAST_ROWS`` texts or all it has.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from plantilla.llm.tables import read
 
 COLUMNS = 1 << 14
 TRAIN_ROWS = 2000
-LANGUAGES = 100
+LEAST_ROWS = 40
 EPOCHS = 3
 RATE, SMOOTHING, ABSOLUTE, SQUARED = 0.5, 1.0, 0.02, 0.01
 UNKNOWN = "und"
@@ -107,16 +107,15 @@ def document_frequencies(texts: DataFrame) -> tuple[int, np.ndarray]:
 
 
 def labelled_sample(labelled: DataFrame) -> pd.DataFrame:
-    """Features of about ``TRAIN_ROWS`` texts, as many of each language as there are, up to an even share."""
-    common = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES)
-    sizes = {row["lang"]: row["count"] for row in common.collect()}
+    """Features of texts of every language, as many as there are, up to an even share of the sample."""
+    sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
     if not sizes:
         return pd.DataFrame({"lang": [], "columns": [], "counts": []})
-    share = TRAIN_ROWS / len(sizes)
-    keep = F.lit(0.0)
-    for lang, size in sizes.items():
-        keep = F.when(F.col("lang") == lang, F.lit(min(1.0, share / size))).otherwise(keep)
-    drawn = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < keep * (1 << 30)).limit(TRAIN_ROWS * 2)
+    share = max(TRAIN_ROWS / len(sizes), LEAST_ROWS)
+    rates = [(lang, min(1.0, share / size)) for lang, size in sizes.items()]
+    keep = F.broadcast(labelled.sparkSession.createDataFrame(rates, "lang string, keep double"))
+    place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
+    drawn = labelled.join(keep, "lang").filter(place < F.col("keep")).limit(int(share * len(sizes) * 2))
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -31,3 +31,9 @@ def test_held_out_accuracy_and_odd_texts(spark):
 def test_without_labels_nothing_is_known(spark):
     assert fit(spark.createDataFrame([(1, "abc", None, 0.0, "")], SCHEMA)).predict("abc") == ("und", 0.0)
     assert fit(spark.createDataFrame([], SCHEMA)).predict("abc") == ("und", 0.0)
+
+
+def test_every_language_is_learned(spark):
+    names = [f"l{i:03}" for i in range(130)]
+    rows = [(i, " ".join(words(20, i)), lang, 0.0, "") for i, lang in enumerate(names * 2)]
+    assert fit(spark.createDataFrame(rows, SCHEMA)).languages == names
