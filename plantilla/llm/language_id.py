@@ -7,7 +7,7 @@ zero.  Its scores are then divided by one temperature, fitted on rows kept back
 that they read as probabilities.
 
 Document frequencies come from every labelled text.  The weights are fitted on the driver, on a
-sample of about ``TRAIN_ROWS`` labelled texts, spread evenly over the languages.  All languages are
+sample of about ``TRAIN_ROWS`` different labelled texts, spread evenly over the languages.  All languages are
 learned: where they are many, the sample grows, so that each has about ``LEAST_ROWS`` texts or all it has.
 """
 
@@ -107,23 +107,26 @@ def document_frequencies(texts: DataFrame) -> tuple[int, np.ndarray]:
 
 
 def labelled_sample(labelled: DataFrame) -> pd.DataFrame:
-    """Features of texts of every language, as many as there are, up to an even share of the sample."""
-    sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    """Features of different texts of every language, as many as there are, up to an even share of the sample."""
+    texts = labelled.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts"))
+    sizes = {row["lang"]: row["texts"] for row in texts.collect()}
     if not sizes:
         return pd.DataFrame({"lang": [], "columns": [], "counts": []})
     share = max(TRAIN_ROWS / len(sizes), LEAST_ROWS)
     rates = [(lang, min(1.0, share / size)) for lang, size in sizes.items()]
     keep = F.broadcast(labelled.sparkSession.createDataFrame(rates, "lang string, keep double"))
     place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
-    drawn = labelled.join(keep, "lang").filter(place < F.col("keep")).limit(int(share * len(sizes) * 2))
+    drawn = labelled.join(keep, "lang").filter(place < F.col("keep")).select("lang", "text").distinct()
+    drawn = drawn.withColumn("turn", F.xxhash64("text", F.lit("turn")))
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [features(text) for text in batch["text"]]
-            yield pd.DataFrame({"lang": batch["lang"], "columns": [c for c, _ in found], "counts": [n for _, n in found]})
+            yield batch[["lang", "turn"]].assign(columns=[c for c, _ in found], counts=[n for _, n in found])
 
-    sample = drawn.mapInPandas(measure, "lang string, columns array<int>, counts array<float>").toPandas()
-    return sample[sample["columns"].map(len) > 0]
+    sample = drawn.mapInPandas(measure, "lang string, turn long, columns array<int>, counts array<float>").toPandas()
+    # Mixed, but in the same order every time.
+    return sample[sample["columns"].map(len) > 0].sort_values(["turn", "lang"])
 
 
 def fit(labelled: DataFrame) -> LanguageModel:
@@ -133,7 +136,7 @@ def fit(labelled: DataFrame) -> LanguageModel:
     """
     labelled = labelled.select("text", "lang").filter("text is not null and lang is not null")
     texts, frequencies = document_frequencies(labelled)
-    sample = labelled_sample(labelled).sample(frac=1.0, random_state=0)
+    sample = labelled_sample(labelled)
     languages = sorted(sample["lang"].unique())
     model = LanguageModel(languages, np.log((1 + texts) / (1 + frequencies)) + 1, np.zeros((COLUMNS + 1, len(languages))))
     rows = [model.inputs(np.asarray(c), np.asarray(n, float)) for c, n in zip(sample["columns"], sample["counts"], strict=True)]

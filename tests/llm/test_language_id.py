@@ -3,7 +3,7 @@ from __future__ import annotations
 from corpus import words
 from pyspark.sql import functions as F
 
-from plantilla.llm.language_id import fit, predicted
+from plantilla.llm.language_id import fit, labelled_sample, predicted
 
 # Made-up languages with letters of their own, some of them shared.
 LETTERS = {"aa": "abcdefg", "bb": "defghijk", "cc": "éèàüß", "dd": "жзиклм"}
@@ -37,3 +37,10 @@ def test_every_language_is_learned(spark):
     names = [f"l{i:03}" for i in range(130)]
     rows = [(i, " ".join(words(20, i)), lang, 0.0, "") for i, lang in enumerate(names * 2)]
     assert fit(spark.createDataFrame(rows, SCHEMA)).languages == names
+
+
+def test_copies_take_no_places_in_the_sample(spark):
+    copied = spark.range(50_000).selectExpr("'aa' lang", "'abc abd' text")
+    others = spark.createDataFrame([(lang, " ".join(words(9, i))) for i in range(50) for lang in ("aa", "bb")], "lang string, text string")
+    found = labelled_sample(copied.union(others))["lang"].value_counts()
+    assert dict(found) == {"aa": 51, "bb": 50}
