@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from plantilla.llm.tables import read
 
 COLUMNS = 1 << 14
-TRAIN_ROWS = 2000
+TRAIN_ROWS = 4000
 LEAST_ROWS = 40
 EPOCHS = 3
 RATE, SMOOTHING, ABSOLUTE, SQUARED = 0.5, 1.0, 0.02, 0.01
@@ -122,9 +122,11 @@ def labelled_sample(labelled: DataFrame) -> pd.DataFrame:
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [features(text) for text in batch["text"]]
-            yield batch[["lang", "turn"]].assign(columns=[c for c, _ in found], counts=[n for _, n in found])
+            columns = [c.astype(np.uint16).tobytes() for c, _ in found]
+            yield batch[["lang", "turn"]].assign(columns=columns, counts=[n.astype(np.float32).tobytes() for _, n in found])
 
-    sample = drawn.mapInPandas(measure, "lang string, turn long, columns array<int>, counts array<float>").toPandas()
+    # As bytes, since lists of numbers would take many times the memory on the driver.
+    sample = drawn.mapInPandas(measure, "lang string, turn long, columns binary, counts binary").toPandas()
     # Mixed, but in the same order every time.
     return sample[sample["columns"].map(len) > 0].sort_values(["turn", "lang"])
 
@@ -139,7 +141,10 @@ def fit(labelled: DataFrame) -> LanguageModel:
     sample = labelled_sample(labelled)
     languages = sorted(sample["lang"].unique())
     model = LanguageModel(languages, np.log((1 + texts) / (1 + frequencies)) + 1, np.zeros((COLUMNS + 1, len(languages))))
-    rows = [model.inputs(np.asarray(c), np.asarray(n, float)) for c, n in zip(sample["columns"], sample["counts"], strict=True)]
+    rows = [
+        model.inputs(np.frombuffer(c, np.uint16), np.frombuffer(n, np.float32).astype(float))
+        for c, n in zip(sample["columns"], sample["counts"], strict=True)
+    ]
     target = np.eye(len(languages))[[languages.index(lang) for lang in sample["lang"]]]
     kept_back = np.arange(len(rows)) % 5 == 4
     train(model, [r for r, k in zip(rows, kept_back, strict=True) if not k], target[~kept_back])

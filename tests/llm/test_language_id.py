@@ -44,3 +44,10 @@ def test_copies_take_no_places_in_the_sample(spark):
     others = spark.createDataFrame([(lang, " ".join(words(9, i))) for i in range(50) for lang in ("aa", "bb")], "lang string, text string")
     found = labelled_sample(copied.union(others))["lang"].value_counts()
     assert dict(found) == {"aa": 51, "bb": 50}
+
+
+def test_sample_is_large_and_compact(spark):
+    many = spark.range(8000).selectExpr("'aa' lang", "translate(id, '0123456789', 'abcdefghij') text")
+    found = labelled_sample(many)
+    assert 3600 < len(found) < 4400
+    assert all(isinstance(value, bytes | bytearray) for value in found["columns"])
