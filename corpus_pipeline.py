@@ -9,6 +9,7 @@ most.
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +17,8 @@ from pyspark.sql import functions as F
 from plantilla.llm import bpe, exact_dedup, language_id, mixing, near_dedup
 from plantilla.llm.tables import read, stored
 
-# A document goes if no language is likelier than this.
-LEAST_LANGUAGE_SCORE = 1 / 3
+# A document goes if no language is likelier than this many times a blind guess among those known.
+LEAST_OVER_CHANCE = 4 / 3
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -29,12 +30,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) ->
     """Drop texts without a letter and those that look like no known language.
 
     The languages are learned from the labelled texts among ``docs``; without any, all documents stay.
+    With a single one there is nothing to compare it to, and every text with a letter stays.
     """
     model = language_id.fit(docs)
     if not model.languages:
         return docs
+    known = len(model.languages)
+    # A lower temperature, fitted where languages are easy to tell apart, makes certainty of a mere trace.
+    model = replace(model, temperature=max(1.0, model.temperature))
+    least = LEAST_OVER_CHANCE / known if known > 1 else 0.0
     found = docs.select(F.struct("*").alias("row"), language_id.predicted(F.col("text"), model).alias("found"))
-    return found.filter(F.col("found.score") > LEAST_LANGUAGE_SCORE).select("row.*")
+    return found.filter(F.col("found.score") > least).select("row.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

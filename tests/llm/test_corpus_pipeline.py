@@ -21,6 +21,14 @@ def test_stages_keep_the_columns_and_the_clean_documents(spark, tmp_path):
     assert corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).count() == 40
 
 
+def test_text_in_neither_of_two_languages_goes(spark, tmp_path):
+    known = [" ".join(words(40, i, "abcdefg" if i % 2 else "hijklmn")) for i in range(100)]
+    docs = documents(spark, [*known, " ".join(words(40, 0, "αβγδεζ"))])
+    docs = docs.selectExpr("*", "case when doc_id > 100 then null when doc_id % 2 = 0 then 'aa' else 'bb' end lang")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path))
+    assert {r["doc_id"] for r in kept.collect()} == set(range(1, 101))
+
+
 def test_mixing_keeps_good_documents_when_poor_ones_are_few(spark, tmp_path):
     good = [" ".join(words(80, i)) for i in range(200)]
     poor = [" ".join(f"{w.upper()}#!%" for w in words(40 + i, i)) for i in range(8)]
