@@ -4,8 +4,9 @@ No token of these vocabularies spans white space, so a text's ids are its words'
 Texts are split into words, every distinct word is encoded once, and the ids are put back by
 position.  Decoding looks up the piece of every id.
 
-Each Python worker keeps its own table of distinct words: joining one table of all words back to
-every word position would shuffle several times the corpus.
+Each task keeps its own table of distinct words: joining one table of all words back to every word
+position would shuffle several times the corpus.  Table, tokenizer and pieces go when the task ends,
+so nothing of them burdens the jobs that use the same Python worker later.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ import json
 import os
 import struct
 from collections.abc import Iterator
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -26,15 +26,14 @@ from tokenizers import Tokenizer
 from plantilla.llm.tables import read
 
 VOCABULARY = "word_bpe_49k.json"
-# A worker starts its table anew beyond this many words, which bounds its memory at about 100 MB.
+# A task starts its table anew beyond this many words, which bounds its memory at about 100 MB.
 TABLE_WORDS = 500_000
 # ASCII marks that may follow a word; the apostrophe is left out, as it can start a token with letters.
 MARKS = b"""!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"""
-# Texts whose ids and pieces a worker holds at a time.
+# Texts whose ids and pieces a task holds at a time.
 ROWS = 200
 
 
-@lru_cache(maxsize=2)
 def tokenizer(definition: str) -> Tokenizer:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
     made = Tokenizer.from_str(definition)
@@ -43,10 +42,9 @@ def tokenizer(definition: str) -> Tokenizer:
     return made
 
 
-@lru_cache(maxsize=2)
-def pieces(definition: str) -> np.ndarray:
+def pieces(made: Tokenizer) -> np.ndarray:
     """The piece of every id, added tokens included."""
-    ids = tokenizer(definition).get_vocab(with_added_tokens=True)
+    ids = made.get_vocab(with_added_tokens=True)
     found = np.full(max(ids.values()) + 1, "", object)
     found[list(ids.values())] = list(ids)
     return found
@@ -66,8 +64,8 @@ def load(path: str) -> str:
 class WordTable:
     """The ids of every distinct word so far, as 32-bit integers in bytes."""
 
-    def __init__(self, definition: str) -> None:
-        self.tokenizer = tokenizer(definition)
+    def __init__(self, made: Tokenizer) -> None:
+        self.tokenizer = made
         self.model = self.tokenizer.model
         self.ids: dict[bytes, bytes] = {}
 
@@ -103,14 +101,9 @@ def packed(ids: list[int]) -> bytes:
     return struct.pack(f"={len(ids)}i", *ids)
 
 
-@lru_cache(maxsize=1)
-def word_table(definition: str) -> WordTable:
-    return WordTable(definition)
-
-
-def decode(ids: np.ndarray, definition: str) -> str:
+def decode(ids: np.ndarray, piece: np.ndarray) -> str:
     """The pieces of the ids joined by blanks, which is how the library decodes without a decoder."""
-    return " ".join(pieces(definition)[ids].tolist())
+    return " ".join(piece[ids].tolist())
 
 
 def tokenised(docs: DataFrame, definition: str) -> DataFrame:
@@ -122,12 +115,13 @@ def tokenised(docs: DataFrame, definition: str) -> DataFrame:
     """
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = word_table(definition)
+        made = tokenizer(definition)
+        table, piece = WordTable(made), pieces(made)
         for batch in batches:
             for start in range(0, len(batch), ROWS):
                 rows = batch.slice(start, ROWS)
                 ids = [table.encode(text or "") for text in rows["text"].to_pylist()]
-                decoded = pa.array([decode(one, definition) for one in ids], pa.string())
+                decoded = pa.array([decode(one, piece) for one in ids], pa.string())
                 yield pa.record_batch([rows["doc_id"], pa.array(ids, pa.list_(pa.int32())), decoded], ["doc_id", "ids", "decoded"])
 
     coded = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")

@@ -18,36 +18,28 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-class Powers:
-    """Powers of the base and of its inverse, as many as the longest text so far needs."""
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of the base and of its inverse."""
+    up, down = np.full(n, _BASE), np.full(n, _INVERSE)
+    up[0] = down[0] = 1
+    return np.cumprod(up), np.cumprod(down)
 
-    def __init__(self) -> None:
-        self.up = self.down = np.ones(1, np.uint64)
 
-    def reach(self, n: int) -> None:
-        if n > len(self.up):
-            size = 1 << n.bit_length()
-            steps = np.full(size, _BASE)
-            steps[0] = 1
-            self.up = np.cumprod(steps)
-            steps[1:] = _INVERSE
-            self.down = np.cumprod(steps)
-
-
-_POWERS = Powers()
+# Enough for most texts, at 1 MB; a longer text gets powers of its own, which go with it.
+_POWERS = powers(1 << 16)
 
 
 def word_hashes(text: str) -> np.ndarray:
     """One 64-bit hash per word of ``text``, in order; words are separated by ASCII white space."""
     raw = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
-    _POWERS.reach(len(raw) + 1)
+    up, down = _POWERS if len(raw) < len(_POWERS[0]) else powers(len(raw) + 1)
     inside = np.zeros(len(raw) + 2, bool)
     np.take(_WORD, raw, out=inside[1:-1])
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
     sums = np.zeros(len(raw) + 1, np.uint64)
-    np.cumsum(np.take(_BYTES, raw) * _POWERS.up[: len(raw)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _POWERS.down[starts])
+    np.cumsum(np.take(_BYTES, raw) * up[: len(raw)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts])
 
 
 def shingles(text: str | None, width: int) -> np.ndarray:

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import gc
 import hashlib
 import os
 
@@ -29,3 +30,16 @@ def test_ids_and_text_equal_the_library(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert bpe.tokenised(spark.createDataFrame([], SCHEMA), bpe.load(PATH)).count() == 0
+
+
+def test_no_word_table_outlives_its_task(spark):
+    """Workers are used again by other jobs, which would carry it along."""
+    docs = documents(spark, TEXTS).coalesce(1)
+    bpe.tokenised(docs, bpe.load(PATH)).write.format("noop").mode("overwrite").save()
+
+    def left(batches):
+        tables = sum(isinstance(o, bpe.WordTable) for o in gc.get_objects())
+        for batch in batches:
+            yield batch.assign(id=tables)
+
+    assert {r["id"] for r in spark.range(8).repartition(8).mapInPandas(left, "id long").collect()} == {0}
