@@ -30,6 +30,9 @@ from plantilla.llm.tables import stored
 WORD = re.compile(rb"(?:[a-z]|\xc3[\x80-\xbf])+")
 # Distinct words that a task counts before it passes the counts on.
 HELD_WORDS = 300_000
+# Letters whose node pairs a task computes at a time.
+HELD_LETTERS = 200_000
+WHOLE, GAP, REPEAT = 0, 1, 2
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -59,47 +62,66 @@ def word_counts(docs: DataFrame, least_chars: int = 6, least_count: int = 5) ->
     return words.groupBy("word").agg(F.sum("n").alias("n")).filter(F.col("n") >= least_count)
 
 
-def nodes(letters: np.ndarray) -> np.ndarray:
-    """The numbers of the nodes on a word's way through the trie, root first."""
-    powers = np.full(len(letters) + 1, _BASE)
-    powers[0] = 0
-    powers[1:] = np.cumprod(powers[1:]) * mix(letters.astype(np.uint64) + np.uint64(1))
-    return np.cumsum(powers)
+def groups(words: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """The words in groups of ``HELD_LETTERS`` letters at most, or of one longer word."""
+    ends = words["word"].str.len().cumsum().to_numpy()
+    start = 0
+    while start < len(words):
+        before = ends[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(ends, before + HELD_LETTERS, "right")))
+        yield words.iloc[start:end]
+        start = end
 
 
 def node_pairs(words: DataFrame) -> DataFrame:
     """The node pairs of every word: ``id``, ``before``, ``after``, ``at`` and ``kind``.
 
-    ``kind`` is ``whole`` for the pair at a position, ``gap`` if the letter there is left out, and
-    ``repeat`` for such a gap behind the same letter, which leaves the same word as the gap before.
+    ``kind`` is ``WHOLE`` for the pair at a position, ``GAP`` if the letter there is left out, and
+    ``REPEAT`` for such a gap behind the same letter, which leaves the same word as the gap before.
     """
 
+    def numbered(group: pd.DataFrame) -> pd.DataFrame:
+        """All words at once: running sums over their letters, less the sum before each word."""
+        sizes = group["word"].str.len().to_numpy(np.int64)
+        letters = np.frombuffer("".join(group["word"]).encode("utf-32-le"), np.uint32)
+        starts = np.cumsum(sizes) - sizes
+        word = np.repeat(np.arange(len(sizes)), sizes)
+        at = np.arange(len(letters)) - starts[word]
+        powers = np.cumprod(np.full(sizes.max() + 1, _BASE))
+        values = mix(letters.astype(np.uint64) + np.uint64(1))
+        ahead, back = np.zeros(len(letters) + 1, np.uint64), np.zeros(len(letters) + 1, np.uint64)
+        np.cumsum(values * powers[at], out=ahead[1:])
+        np.cumsum(values * powers[sizes[word] - 1 - at], out=back[1:])
+        # A word has one more position than letters.
+        place_word = np.repeat(np.arange(len(sizes)), sizes + 1)
+        place = np.arange(len(place_word)) - np.repeat(np.cumsum(sizes + 1) - sizes - 1, sizes + 1)
+        begin, end = starts[place_word], (starts + sizes)[place_word]
+        before, after = ahead[begin + place] - ahead[begin], back[end] - back[begin + place]
+        gap = np.flatnonzero(place < sizes[place_word])
+        repeat = np.zeros(len(letters), bool)
+        repeat[1:] = (letters[1:] == letters[:-1]) & (at[1:] > 0)
+        return pd.DataFrame(
+            {
+                "id": group["id"].to_numpy()[np.concatenate([place_word, word])],
+                "before": np.concatenate([before, before[gap]]).view(np.int64),
+                "after": np.concatenate([after, after[gap + 1]]).view(np.int64),
+                "at": np.concatenate([place, at]).astype(np.int32),
+                "kind": np.concatenate([np.full(len(place), WHOLE), np.where(repeat, REPEAT, GAP)]).astype(np.int8),
+            }
+        )
+
     def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for key, word in zip(batch["id"], batch["word"], strict=True):
-                letters = np.frombuffer(word.encode("utf-32-le"), np.uint32)
-                n = len(letters)
-                before, after = nodes(letters), nodes(letters[::-1])[::-1]
-                repeat = np.zeros(n, bool)
-                repeat[1:] = letters[1:] == letters[:-1]
-                yield pd.DataFrame(
-                    {
-                        "id": key,
-                        "before": np.concatenate([before, before[:-1]]).view(np.int64),
-                        "after": np.concatenate([after, after[1:]]).view(np.int64),
-                        "at": np.concatenate([np.arange(n + 1), np.arange(n)]).astype(np.int32),
-                        "kind": np.concatenate([np.full(n + 1, "whole"), np.where(repeat, "repeat", "gap")]),
-                    }
-                )
-
-    return words.select("id", "word").mapInPandas(pairs, "id long, before long, after long, at int, kind string")
+            yield from map(numbered, groups(batch))
+
+    return words.select("id", "word").mapInPandas(pairs, "id long, before long, after long, at int, kind byte")
 
 
 def neighbours(words: DataFrame) -> DataFrame:
     """``(id, other)`` for all words ``(id, word)`` one inserted, deleted or replaced character apart, both ways."""
     pairs = stored(node_pairs(words), "node_pairs")
-    gaps = pairs.filter("kind <> 'whole'").drop("kind")
-    longer, shorter = pairs.filter("kind = 'gap'"), pairs.filter("kind = 'whole'")
+    gaps = pairs.filter(F.col("kind") != WHOLE).drop("kind")
+    longer, shorter = pairs.filter(F.col("kind") == GAP), pairs.filter(F.col("kind") == WHOLE)
     key = ["before", "after", "at"]
     replaced = gaps.join(gaps.withColumnRenamed("id", "other"), key).filter("id < other").withColumn("skip", F.lit(2))
     deleted = longer.drop("kind").join(shorter.drop("kind").withColumnRenamed("id", "other"), key).withColumn("skip", F.lit(1))
