@@ -32,9 +32,10 @@ def _far() -> Column:
     return F.lit(FAR_FUTURE).cast("timestamp_ntz")
 
 
-def current_versions(dim: DataFrame, key: str, attrs: list[str], prefix: str = "employee") -> DataFrame:
-    """Current versions as (key, <prefix>_valid_from, attrs...)."""
-    return dim.filter(F.col("is_current")).select(
+def current_versions(dim: DataFrame, key: str, attrs: list[str], at: dt.datetime, prefix: str = "employee") -> DataFrame:
+    """Versions that are current after the load ``at``, as (key, <prefix>_valid_from, attrs...)."""
+    when = F.lit(at).cast("timestamp_ntz")
+    return dim.filter((F.col("valid_from") <= when) & (when < F.coalesce("valid_to", _far()))).select(
         key, F.col("valid_from").alias(f"{prefix}_valid_from"), *attrs
     )
 

@@ -60,9 +60,13 @@ def _changed(tracked: tuple[str, ...], left: str, right: str) -> Column:
 
 
 def reject_clashing_rows(log: DataFrame, key: str, ts: str = "extracted_at") -> None:
-    """Raise when one extract holds two different rows for a key; all columns count, and copies are fine."""
-    row = F.xxhash64(*log.columns)
-    clash = log.groupBy(key, ts).agg(F.min(row).alias("low"), F.max(row).alias("high")).filter("low <> high").first()
+    """Raise when one extract holds two different rows for a key; all columns count, and copies are fine.
+
+    Whole rows are compared, so a NULL that stands in another column makes a difference.
+    """
+    row = F.struct(*log.columns)
+    ends = log.groupBy(key, ts).agg(F.min(row).alias("low"), F.max(row).alias("high"))
+    clash = ends.filter(~F.col("low").eqNullSafe(F.col("high"))).first()
     if clash:
         raise ValueError(f"two different source rows for {key}={clash[0]!r} at {clash[1]}")
 

@@ -6,26 +6,44 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantilla.operators.facts import as_of_version
-from plantilla.operators.store import TableStore, fresh_store_root
+from plantilla.operators.store import TableStore, bucket, fresh_store_root
 from plantilla.plans import warehouse as W
 from plantilla.sources.extracts import SourceTables, latest_state
 from plantilla.sources.schemas import SOURCE_KEYS, SOURCE_SCHEMAS
 
 
+def merge_latest(store: TableStore, table: str, rows: DataFrame, source: str) -> tuple[str, list[int] | None]:
+    """Write ``table`` anew with ``rows`` merged in; of each record's rows the latest extract's stays.
+
+    Only the key buckets that ``rows`` fall into are read and written.  Returns the new folder and those
+    buckets (None for all), for the caller to record.
+    """
+    key, schema = SOURCE_KEYS[source], SOURCE_SCHEMAS[source]
+    parts = None
+    if store.exists(table):
+        parts = sorted(r[0] for r in rows.select(bucket(key)).distinct().collect())
+        rows = store.read(table, schema, parts).unionByName(rows)
+    return store.write(table, latest_state(rows, key), bucket(key)), parts
+
+
 def mirror(spark: SparkSession, base_dir: str, table: str, root: str | None = None) -> DataFrame:
     """A stored copy of a source table with one row per record, brought up to the latest extract.
 
-    Only extracts that the copy in ``root`` has not seen are merged; of a record's rows the latest wins.
+    The copy in ``root`` knows which extracts it holds, so one that lands late is merged as well.
     """
     store = TableStore(spark, root or fresh_store_root(spark, "mirror"))
-    held = store.read(table, SOURCE_SCHEMAS[table])
-    log = SourceTables(spark, base_dir).raw(table)
-    seen = held.agg(F.max("extracted_at")).first()[0]
-    if seen is not None:
-        log = log.filter(F.col("extracted_at") > F.lit(seen).cast("timestamp_ntz"))
-        if log.isEmpty():
-            return held
-    store.replace(table, latest_state(held.unionByName(log), SOURCE_KEYS[table]))
+    src = SourceTables(spark, base_dir)
+    log, seen = src.raw(table), store.finished_runs(table)
+    missing = [t for t in src.extract_times((table,)) if t not in seen]
+    if missing or not store.exists(table):
+        if seen:
+            log = log.filter(F.col("extracted_at").isin([F.lit(t).cast("timestamp_ntz") for t in missing]))
+        path, parts = merge_latest(store, table, log, table)
+        store.record(table, "replace", path, None, 0, 0, parts=parts)
+        for extracted_at in missing:
+            store.record(table, "append", None, extracted_at, 0, 0)
+        store.merge_small(table, SOURCE_SCHEMAS[table], bucket(SOURCE_KEYS[table]))
+        store.commit()
     return store.read(table, SOURCE_SCHEMAS[table])
 
 
@@ -111,12 +129,13 @@ def absence_ledger(spark: SparkSession, base_dir: str, root: str | None = None)
     store = TableStore(spark, root or fresh_store_root(spark, "ledger"))
     src = SourceTables(spark, base_dir)
     entries = absence_entries(src.raw("absences"))
-    runs, done = src.extract_times(("absences",)), store.finished_runs()
+    runs, done = src.extract_times(("absences",)), store.finished_runs("absence_ledger")
     if done:
         entries = entries.filter(F.col("run_ts") > F.lit(max(done)).cast("timestamp_ntz"))
     if runs and runs[-1] not in done:
         store.append("absence_ledger", entries, runs[-1])
-        store.mark_run(runs[-1])
+        store.merge_small("absence_ledger", entries.schema)
+        store.commit()
     return store.read("absence_ledger", entries.schema)
 
 

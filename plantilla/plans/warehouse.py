@@ -5,9 +5,9 @@ Two entry points compute the same tables:
 * ``Warehouse.refresh(run_ts)`` is the scheduled load.  Per run it adds the
   calendar (first run), syncs the office, department and employee dimensions,
   then appends absence, review and training facts, all with one ``run_ts``.
-  Each step is committed to a ``TableStore`` manifest, so a stopped refresh
-  resumes at the first unfinished step, and a finished run is never applied
-  twice.
+  A run is committed to a ``TableStore`` manifest at once, so a stopped one is
+  redone.  Finished runs are known per table: a table that joins an existing
+  warehouse later catches up, and no run is applied to a table twice.
 * The ``*_history`` functions replay every extract at once (backfill) with
   set-based windows and joins; they return the tables the scheduled load
   would hold after its last run.
@@ -15,12 +15,16 @@ Two entry points compute the same tables:
 Facts bind to the employee version current at load time.  By default the
 match key of a fact contains that version, so a new version makes the next
 load insert the employee's whole history again; ``match_on="employee_id"``
-matches stored facts by employee instead.
+matches stored facts by employee instead.  Facts matched so are a table of their own.
+
+Dimensions are kept in buckets of their natural key and facts by year, so a
+run reads and writes only the parts that its extracts touch.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,9 +50,9 @@ from plantilla.operators.facts import (
     state_intervals,
     version_segments,
 )
-from plantilla.operators.keys import assign_keys, assign_keys_counted, max_key
+from plantilla.operators.keys import assign_keys, assign_keys_counted
 from plantilla.operators.scd2 import DimensionSpec, empty_dimension, reject_clashing_rows, scd2_history, scd2_merge
-from plantilla.operators.store import TableStore, fresh_store_root
+from plantilla.operators.store import TableStore, bucket, fresh_store_root
 from plantilla.sources.extracts import SourceTables, latest_state, valid_spells
 from plantilla.sources.schemas import SOURCE_KEYS, SOURCE_SCHEMAS
 
@@ -69,6 +73,9 @@ EMPLOYEE_ORDER = (
 DIMENSIONS = {"dim_office": ("offices", OFFICE, None), "dim_department": ("departments", DEPARTMENT, None),
               "dim_employee": ("employees", EMPLOYEE, EMPLOYEE_ORDER)}
 
+# Facts that share a file once a fact table has been compacted.
+FACTS_PER_FILE = 1_000_000
+
 # The calendar span the warehouse starts with.
 CALENDAR_START = dt.date(2018, 1, 1)
 CALENDAR_END = dt.date(2026, 12, 31)
@@ -247,17 +254,22 @@ class Warehouse:
         self.store = TableStore(spark, root or fresh_store_root(spark, "warehouse"))
         self.match_on = match_on
         self.calendar_span = calendar_span
-        self._fact_ids: dict[str, int] = {}
-        self._max_sk: dict[str, int] = {}
 
     # -- reading ------------------------------------------------------------
-    def dimension(self, name: str) -> DataFrame:
+    def dimension(self, name: str, buckets: list[int] | None = None) -> DataFrame:
         table, spec, order = DIMENSIONS[name]
         empty = empty_dimension(self.spark, spec, SOURCE_SCHEMAS[table]).select(dimension_columns(spec, order))
-        return self.store.read(name, empty.schema)
+        return self.store.read(name, empty.schema, buckets)
+
+    def stored_name(self, step: str) -> str:
+        """Facts matched by employee are kept apart from those matched by version."""
+        return step if step not in FACT_SCHEMAS or self.match_on == "version" else f"{step}_by_{self.match_on}"
 
-    def facts(self, name: str) -> DataFrame:
-        return self.store.read(name, FACT_SCHEMAS[name])
+    def facts(self, name: str, years: list[int] | None = None) -> DataFrame:
+        return self.store.read(self.stored_name(name), FACT_SCHEMAS[name], years)
+
+    def finished(self, step: str) -> set[dt.datetime]:
+        return self.store.finished_runs(self.stored_name(step))
 
     def dim_date(self) -> DataFrame:
         schema = calendar(self.spark, None, None).schema
@@ -265,29 +277,26 @@ class Warehouse:
 
     # -- one run --------------------------------------------------------------
     def refresh(self, run_ts: dt.datetime, steps: tuple[str, ...] | None = None) -> None:
-        """Apply one run; a finished run is skipped, a stopped one redone.
+        """Apply one run to every table that hasn't seen it; a stopped run is redone.
 
-        ``steps`` limits the run to some tables (in warehouse order), for
-        loads that keep only part of the warehouse.
+        ``steps`` limits the run to some tables, for loads that keep only part of the warehouse.  A run
+        commits atomically: readers see its versions once its manifest rows are written.
         """
-        if run_ts in self.store.finished_runs():
-            return
-        latest = self.store.latest_valid_from(list(DIMENSIONS))
-        if latest is not None and run_ts < latest:
-            raise ValueError(f"run_ts {run_ts} is older than stored history ({latest})")
-        # A run commits atomically: its versions become visible to readers of
-        # the manifest only when mark_run appends the run's manifest file.  A
-        # run stopped half-way left only unreferenced folders and is redone.
         for step in self.STEPS:
-            if steps is not None and step not in steps:
+            done = self.finished(step)
+            if run_ts in done or (steps is not None and step not in steps):
                 continue
+            if done and run_ts < max(done):
+                raise ValueError(f"run_ts {run_ts} is older than the stored history of {step} ({max(done)})")
             if step == "dim_date":
                 self._calendar(run_ts)
             elif step in DIMENSIONS:
                 self._dimension(step, run_ts)
+            elif run_ts not in self.finished("dim_employee"):
+                raise ValueError(f"{step} needs the employee dimension of {run_ts}")
             else:
                 self._facts(step, run_ts)
-        self.store.mark_run(run_ts)
+        self.store.commit()
 
     def _calendar(self, run_ts) -> None:
         """Add the days of ``calendar_span`` that the stored calendar lacks."""
@@ -299,53 +308,60 @@ class Warehouse:
             self.store.record("dim_date", "append", None, run_ts, 0, 0)
 
     def _dimension(self, name: str, run_ts) -> None:
+        """Merge the records extracted since the last run; only buckets with a changed record are written."""
         table, spec, order = DIMENSIONS[name]
-        dim = self.dimension(name)
-        reject_clashing_rows(self._since_last_run(table, run_ts), spec.natural_key)
-        source = self.src.as_of(table, run_ts)
-        if name not in self._max_sk:
-            self._max_sk[name] = max_key(dim, spec.surrogate_key)
-        result = scd2_merge(dim, source, spec, run_ts, order, max_sk=self._max_sk[name])
-        self._max_sk[name] += result.added
+        log = self._since_last_run(table, name, run_ts)
+        reject_clashing_rows(log, spec.natural_key)
+        source = latest_state(log, SOURCE_KEYS[table])
+        in_bucket = bucket([spec.natural_key])
+        met = [r[0] for r in log.select(in_bucket).distinct().collect()]
+        stored = self.dimension(name, met)
+        top = self.store.top_key(name)
+        result = scd2_merge(stored, source, spec, run_ts, order, max_sk=top)
         if result.added == 0:
-            previous = [r for r in self.store.commits() if r.table_name == name and r.kind == "replace" and r.path]
-            path = previous[-1].path if previous else None
-            self.store.record(name, "replace", path, run_ts, 0, 0)
+            self.store.record(name, "replace", None, run_ts, 0, 0)
             return
-        self.store.replace(name, result.dimension, run_ts, result.added, result.closed)
-
-    def _since_last_run(self, table: str, run_ts) -> DataFrame:
-        """Source rows that no earlier run has seen."""
+        opened = result.dimension.filter(F.col("valid_from") == F.lit(run_ts).cast("timestamp_ntz"))
+        changed = sorted(r[0] for r in opened.select(in_bucket).distinct().collect())
+        self.store.replace(
+            name, result.dimension.filter(in_bucket.isin(changed)), run_ts, result.added, result.closed,
+            by=in_bucket, parts=changed, top_key=top + result.added,
+        )
+        self.store.merge_small(name, stored.schema, in_bucket)
+
+    def _since_last_run(self, table: str, step: str, run_ts) -> DataFrame:
+        """Source rows that no earlier run has shown to the table of ``step``."""
         rows = self.src.raw(table).filter(F.col("extracted_at") <= F.lit(run_ts).cast("timestamp_ntz"))
-        done = [r for r in self.store.finished_runs() if r < run_ts]
+        done = self.finished(step)
         return rows.filter(F.col("extracted_at") > F.lit(max(done)).cast("timestamp_ntz")) if done else rows
 
-    def _touched(self, table: str, run_ts) -> DataFrame:
+    def _touched(self, table: str, step: str, run_ts) -> DataFrame:
         """State as of the run of those records that can bring a new fact.
 
         These are the records extracted since the last run, those of employees with a version that
         opened since then, and those whose match key has a NULL, which equals nothing stored.
         """
-        if not [r for r in self.store.finished_runs() if r < run_ts]:
+        done = self.finished(step)
+        if not done:
             return self.src.as_of(table, run_ts)
         key = SOURCE_KEYS[table]
-        log = self.src.raw(table).filter(F.col("extracted_at") <= F.lit(run_ts).cast("timestamp_ntz"))
-        opened = self.dimension("dim_employee").filter(F.col("valid_from") == F.lit(run_ts).cast("timestamp_ntz"))
-        keys = self._since_last_run(table, run_ts).select(key)
+        now, before = (F.lit(t).cast("timestamp_ntz") for t in (run_ts, max(done)))
+        log = self.src.raw(table).filter(F.col("extracted_at") <= now)
+        opened = self.dimension("dim_employee").filter((F.col("valid_from") > before) & (F.col("valid_from") <= now))
+        keys = self._since_last_run(table, step, run_ts).select(key)
         keys = keys.unionByName(log.join(opened.select("employee_id"), "employee_id", "left_semi").select(key))
         if table == "absences":
             keys = keys.unionByName(log.filter(F.col("absence_type").isNull()).select(key))
         return latest_state(log.join(keys.distinct(), key, "left_semi"), key)
 
     def _facts(self, name: str, run_ts) -> None:
-        versions = current_versions(self.dimension("dim_employee"), "employee_id", ["department_id", "office_code"])
-        stored = self.facts(name)
+        versions = current_versions(self.dimension("dim_employee"), "employee_id", ["department_id", "office_code"], run_ts)
         ts = F.lit(run_ts).cast("timestamp_ntz")
         if name == "fact_absences":
-            batch = _bind_employee(absence_batch(self._touched("absences", run_ts)), versions)
+            batch = _bind_employee(absence_batch(self._touched("absences", name, run_ts)), versions)
             order = ["absence_id"]
         elif name == "fact_reviews":
-            batch = _bind_employee(review_batch(self._touched("reviews", run_ts)), versions.drop("department_id", "office_code"))
+            batch = _bind_employee(review_batch(self._touched("reviews", name, run_ts)), versions.drop("department_id", "office_code"))
             reviewers = versions.select(
                 F.col("employee_id").alias("reviewer_id"), F.col("employee_valid_from").alias("reviewer_valid_from")
             )
@@ -354,110 +370,120 @@ class Warehouse:
             )
             order = ["review_id"]
         else:
-            batch = _bind_employee(training_batch(self._touched("enrollments", run_ts)), versions.drop("department_id", "office_code"))
+            batch = _bind_employee(training_batch(self._touched("enrollments", name, run_ts)), versions.drop("department_id", "office_code"))
             order = ["employee_id", "course_id"]
-        fresh = new_facts(batch, stored, match_key(name, self.match_on)).withColumn("loaded_at", ts)
-        keyed, added = assign_keys_counted(fresh, order, "fact_id", start=self._max_fact_id(name, stored), ordered=False)
+        table = self.stored_name(name)
+        if self.store.exists(table):
+            batch = batch.checkpoint()
+            years = [r[0] for r in batch.select(F.year("date")).distinct().collect()]
+            batch = new_facts(batch, self.facts(name, years), match_key(name, self.match_on))
+        top = self.store.top_key(table)
+        keyed, added = assign_keys_counted(batch.withColumn("loaded_at", ts), order, "fact_id", start=top, ordered=False)
         if added == 0:
-            self.store.record(name, "append", None, run_ts, 0, 0)
+            self.store.record(table, "append", None, run_ts, 0, 0)
             return
-        self.store.append(name, keyed.select(FACT_COLUMNS[name]), run_ts, added)
-        self._fact_ids[name] = self._max_fact_id(name, stored) + added
-
-    def _max_fact_id(self, name: str, stored: DataFrame) -> int:
-        if name not in self._fact_ids:
-            self._fact_ids[name] = max_key(stored, "fact_id")
-        return self._fact_ids[name]
+        self.store.append(table, keyed.select(FACT_COLUMNS[name]), run_ts, added, by=F.year("date"), top_key=top + added)
+        self.store.merge_small(table, FACT_SCHEMAS[name], F.year("date"))
 
     def refresh_all(
         self, runs: list[dt.datetime] | None = None, bootstrap: bool = True, steps: tuple[str, ...] | None = None
     ) -> DataFrame:
-        """Apply every run in ascending order and return the per-run report; ``steps`` as in ``refresh``.
+        """Bring every table up to the last run and return the per-run report; ``steps`` as in ``refresh``.
 
-        An empty store is bootstrapped with ``backfill`` (one set-based pass
-        that commits the same tables and report rows the runs would); runs
-        after the stored history are then applied one at a time.
+        Tables that no run has reached yet are loaded with ``backfill`` (one set-based pass that
+        commits the same rows the runs would).  Those that have some runs get the others one at a time.
         """
         runs = sorted(runs or self.src.extract_times())
-        if bootstrap and not self.store.finished_runs() and not self.store.exists("dim_date"):
-            self.backfill(runs, steps)
-        for run_ts in runs:
-            self.refresh(run_ts, steps)
+        steps = tuple(s for s in self.STEPS if steps is None or s in steps)
+        # Facts bind to versions as of their run, so dimensions may be ahead of them.
+        for part in ([s for s in steps if s not in FACT_SCHEMAS], [s for s in steps if s in FACT_SCHEMAS]) if bootstrap else [steps]:
+            new = tuple(s for s in part if not self.finished(s))
+            if bootstrap and new:
+                self.backfill(runs, new)
+            for run_ts in runs:
+                self.refresh(run_ts, tuple(part))
         return self.report()
 
     def backfill(self, runs: list[dt.datetime], steps: tuple[str, ...] | None = None) -> None:
-        """Load the whole history for ``runs`` at once into an empty store.
-
-        Dimensions and facts come from the replay functions; each run's
-        report row is derived from them (versions opened and closed at the
-        run, facts loaded at it), and everything is committed together with
-        the runs marked finished.  ``steps`` limits the tables as in
-        ``refresh``; ``runs`` must then be every extract time of the sources
-        those steps read.
+        """Load the whole history for ``runs`` at once into tables that no run has reached yet.
+
+        Dimensions and facts come from the replay functions; each run's report row is derived from them
+        (versions opened and closed at the run, facts loaded at it), and everything is committed
+        together.  ``steps`` limits the tables as in ``refresh``; ``runs`` must then be every extract time
+        of the sources those steps read.  Facts need the employee dimension, from this call or before.
         """
-        if self.store.exists("dim_date") or self.store.finished_runs():
-            raise ValueError("backfill needs an empty warehouse")
+        steps = tuple(s for s in self.STEPS if steps is None or s in steps)
+        if any(self.finished(s) for s in steps):
+            raise ValueError("backfill needs tables without any finished run")
         if not runs:
             return
-        steps = tuple(s for s in self.STEPS if steps is None or s in steps)
-        last = runs[-1]
-        src = _RestrictedSources(self.src, last)
-        first = runs[0]
-        if "dim_date" in steps:
-            days = calendar(self.spark, *self.calendar_span)
-            self.store.append("dim_date", days, first, days.count())
-        stats: dict[tuple, tuple[int, int]] = {}
-        employees = None
-        for name in DIMENSIONS:
-            if name not in steps:
-                continue
-            dim = dimension_history(src, name)
-            path = self.store.replace(name, dim, last, 0, 0)
-            dim = self.spark.read.parquet(path)
-            if name == "dim_employee":
-                employees = dim
-            opened = {r[0]: r[1] for r in dim.groupBy("valid_from").count().collect()}
-            closed = {r[0]: r[1] for r in dim.filter(F.col("valid_to").isNotNull()).groupBy("valid_to").count().collect()}
-            for run_ts in runs:
-                stats[(run_ts, name)] = (opened.get(run_ts, 0), closed.get(run_ts, 0))
-        builders = {
-            "fact_absences": lambda: absence_fact_history(src, employees, runs, self.match_on),
-            "fact_reviews": lambda: review_fact_history(src, employees, runs),
-            "fact_training": lambda: training_fact_history(src, employees, runs),
-        }
-        for name, build in builders.items():
-            if name not in steps:
-                continue
-            if employees is None:
-                raise ValueError("fact steps need the dim_employee step")
-            path = self.store.append(name, build(), last, 0)
-            loaded = {r[0]: r[1] for r in self.spark.read.parquet(path).groupBy("loaded_at").count().collect()}
-            for run_ts in runs:
-                stats[(run_ts, name)] = (loaded.get(run_ts, 0), 0)
-            self._fact_ids.pop(name, None)
-        # Replace the bulk rows' counts by the per-run report rows.
-        bulk = list(self.store._pending)
-        self.store._pending = []
-        self.store._cache = [r for r in self.store.commits() if r not in bulk]
-        for r in bulk:
-            if r.table_name == "dim_date":
-                self.store.record(r.table_name, r.kind, r.path, first, r.rows_added, 0)
-        for run_ts in runs:
-            for name in steps:
-                if name == "dim_date":
-                    continue
-                added, closed_n = stats[(run_ts, name)]
-                path = next(b.path for b in bulk if b.table_name == name) if run_ts == last else None
-                kind = "replace" if name in DIMENSIONS else "append"
-                self.store.record(name, kind, path if (kind == "append" or run_ts == last) else None, run_ts, added, closed_n)
-            if run_ts != first and "dim_date" in steps:
-                self.store.record("dim_date", "append", None, run_ts, 0, 0)
-            self.store.record("_run", "run", None, run_ts, 0, 0)
+        src = _RestrictedSources(self.src, runs[-1])
+        for step in steps:
+            if step == "dim_date":
+                days = calendar(self.spark, *self.calendar_span, existing=self.dim_date()).checkpoint()
+                added = {runs[0]: days.count()}
+                self._record_runs(step, "append", self.store.write(step, days), runs, added, {})
+            elif step in DIMENSIONS:
+                spec = DIMENSIONS[step][1]
+                path = self.store.write(step, dimension_history(src, step), bucket([spec.natural_key]))
+                written = self.spark.read.schema(self.dimension(step).schema).parquet(path)
+                self._record_runs(step, "replace", path, runs, counts(written, "valid_from"), counts(written, "valid_to"))
+            else:
+                if runs[-1] not in self.finished("dim_employee"):
+                    raise ValueError("fact steps need the dim_employee step")
+                employees = self.dimension("dim_employee").filter(F.col("valid_from") <= F.lit(runs[-1]).cast("timestamp_ntz"))
+                builders = {
+                    "fact_absences": lambda e: absence_fact_history(src, e, runs, self.match_on),
+                    "fact_reviews": lambda e: review_fact_history(src, e, runs),
+                    "fact_training": lambda e: training_fact_history(src, e, runs),
+                }
+                path = self.store.write(self.stored_name(step), builders[step](employees), F.year("date"))
+                written = self.spark.read.schema(FACT_SCHEMAS[step]).parquet(path)
+                self._record_runs(self.stored_name(step), "append", path, runs, counts(written, "loaded_at"), {})
         self.store.commit()
-        self._max_sk.clear()
+
+    def _record_runs(self, table: str, kind: str, path: str, runs: list, added: dict, closed: dict) -> None:
+        """One manifest row per run; the last one names the folder.  Keys run from 1, one per row."""
+        for run_ts in runs:
+            last = run_ts == runs[-1]
+            self.store.record(
+                table, kind, path if last else None, run_ts, added.get(run_ts, 0), closed.get(run_ts, 0),
+                top_key=sum(added.values()) if last else None,
+            )
+
+    def compact(self, name: str) -> DataFrame:
+        """Rewrite a fact table into one file for every started ``FACTS_PER_FILE`` facts of a year.
+
+        Readers see the old files or the new ones.  Returns ``year``, ``facts``, ``files_before`` and ``files_after``.
+        """
+        old, table = self.facts(name), self.stored_name(name)
+        before = files_by_year(old)
+        # One entry per calendar year.
+        files = {r["year"]: -(-r["facts"] // FACTS_PER_FILE) for r in before.collect()}
+        if files:
+            of_year = F.create_map(*[F.lit(x) for pair in files.items() for x in pair])
+            file = F.pmod("fact_id", F.element_at(of_year, F.year("date")))
+            self.store.record(table, "replace", self.store.write(table, old, F.year("date"), file), None, 0, 0)
+            self.store.commit()
+        after = files_by_year(self.facts(name)).withColumnRenamed("files", "files_after")
+        return after.join(before.select("year", F.col("files").alias("files_before")), "year").select(
+            "year", "facts", "files_before", "files_after"
+        )
 
     def report(self) -> DataFrame:
-        return self.store.report()
+        """Rows added and closed per run and table of this warehouse."""
+        return self.store.report(tuple(self.stored_name(s) for s in self.STEPS))
+
+
+def counts(rows: DataFrame, column: str) -> dict[dt.datetime, int]:
+    """Rows per run: one entry for each, whatever the table's size."""
+    return {r[0]: r[1] for r in rows.filter(F.col(column).isNotNull()).groupBy(column).count().collect()}
+
+
+def files_by_year(facts: DataFrame) -> DataFrame:
+    """Number of facts, and of stored files that hold them, per year of their date."""
+    in_file = facts.select(F.year("date").alias("year"), F.input_file_name().alias("file")).groupBy("year", "file").count()
+    return in_file.groupBy("year").agg(F.sum("count").alias("facts"), F.count("*").alias("files"))
 
 
 class _RestrictedSources(SourceTables):
@@ -478,15 +504,11 @@ class _RestrictedSources(SourceTables):
 # Jobs
 # --------------------------------------------------------------------------
 
-def _store(spark: SparkSession, root: str | None) -> TableStore:
-    return TableStore(spark, root or fresh_store_root(spark, "warehouse"))
-
-
 def _dimension_job(spark: SparkSession, base_dir: str, name: str, root: str | None) -> DataFrame:
-    store = _store(spark, root)
-    dim = dimension_history(SourceTables(spark, base_dir), name)
-    store.replace(name, dim)
-    return store.read(name, dim.schema)
+    """Apply the runs that the dimension in ``root`` has not seen yet, and return it."""
+    wh = Warehouse(spark, base_dir, root)
+    wh.refresh_all(steps=(name,))
+    return wh.dimension(name)
 
 
 def scd2_offices(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
@@ -505,7 +527,7 @@ def scd2_employees(spark: SparkSession, base_dir: str, root: str | None = None)
 
 
 def _fact_job(spark: SparkSession, base_dir: str, name: str, root: str | None, match_on: str = "version") -> DataFrame:
-    """Apply the runs that the warehouse in ``root`` has not finished yet, and return the fact table."""
+    """Apply the runs that the fact table in ``root`` has not seen yet, and return it."""
     wh = Warehouse(spark, base_dir, root, match_on)
     wh.refresh_all(steps=("dim_employee", name))
     return wh.facts(name)
@@ -531,6 +553,18 @@ def facts_training(spark: SparkSession, base_dir: str, root: str | None = None)
     return _fact_job(spark, base_dir, "fact_training", root)
 
 
+def compact_fact_tables(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Rewrite the fact tables in ``root``, which grow by small pieces with every run, into few files.
+
+    Runs that a table has not seen yet are loaded first.  One row per table and year, with the number of
+    facts and of files before and after.
+    """
+    wh = Warehouse(spark, base_dir, root)
+    wh.refresh_all(steps=("dim_employee", *FACT_SCHEMAS))
+    tables = [wh.compact(name).select(F.lit(name).alias("table_name"), "*") for name in FACT_SCHEMAS]
+    return reduce(DataFrame.unionByName, tables)
+
+
 def absence_facts_by_month(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """The absence fact table split by calendar month: one row per fact and month it touches.
 

@@ -127,7 +127,7 @@ def test_rerun_reject_and_resume(spark, scenario):
     first.refresh(T1)
     first._dimension("dim_employee", T2)
     resumed = W.Warehouse(spark, scenario, root)
-    assert T2 not in resumed.store.finished_runs()
+    assert T2 not in resumed.store.finished_runs("fact_absences")
     resumed.refresh(T2)
     resumed.refresh(T3)
     cols = [c for c in W.FACT_COLUMNS["fact_absences"] if c != "fact_id"]
