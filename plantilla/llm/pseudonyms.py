@@ -29,6 +29,7 @@ from plantilla.llm.tables import read
 ROUNDS = 8
 PIECE = 80
 ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+SHORT_YEAR = 30  # two-digit years from here on belong to the 20th century, smaller ones to the 21st
 FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1), dt.date(2099, 12, 31)
 
 
@@ -58,7 +59,7 @@ NUMBER = re.compile(
     r"""(?<![\w.])(?:
       (?P<iban>[A-Z]{2}\d{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?)
     | (?P<address>\d{1,3}(?:\.\d{1,3}){3})(?!\.?\d)
-    | (?P<date>\d{4}-\d{2}-\d{2}|\d{2}([/.])\d{2}\4\d{4})(?!\d)
+    | (?P<date>\d{4}-\d{2}-\d{2}|\d{1,2}([/.])\d{1,2}\4\d{4}|\d{1,2}/\d{1,2}/\d{2}|\d{2}\.\d{2}\.\d{2})(?![./]?\d)
     | (?P<phone>\+\d{1,3}[ .-]?(?:\(\d+\)|\d+)(?:[ .-]?\d+){1,5})
     | (?P<local>(?:\(\d{3}\)[ ]?|\d{3}[-.])\d{3}[-.]\d{4})(?!\d)
     | (?P<social>\d{3}-\d{2}-\d{4})(?!\d)
@@ -151,7 +152,7 @@ def relaid(text: str, chars: str) -> str:
 def card(text: str, key: bytes) -> str:
     digits = re.sub(r"\D", "", text)
     if luhn(digits[:-1]) != int(digits[-1]):
-        return relaid(text, same_format(digits, key, "account"))
+        return text  # a time stamp, an ISBN or any other long number
     body = same_format(digits[:-1], key, "card")
     return relaid(text, f"{body}{luhn(body)}")
 
@@ -182,22 +183,42 @@ def address(text: str, key: bytes) -> str:
 
 
 def date(text: str, key: bytes) -> str:
-    """Another date written alike.  The month comes first only where the day can't."""
-    pattern = "%Y-%m-%d" if text[4] == "-" else f"%d{text[2]}%m{text[2]}%Y"
-    month_first = text[4] != "-" and int(text[3:5]) > 12
-    if month_first:
-        pattern = f"%m{text[2]}%d{text[2]}%Y"
+    """Another date written alike.  The month comes first only where the day can't.
+
+    A part of one digit becomes one of one digit, and a year of two digits stays in its century.
+    """
+    mark = "-" if text[4:5] == "-" else re.search(r"\D", text)[0]
+    parts = text.split(mark)
+    order = "ymd" if mark == "-" else "mdy" if int(parts[1]) > 12 else "dmy"
+    values = dict(zip(order, map(int, parts), strict=True))
+    short_year = len(parts[order.index("y")]) == 2
+    if short_year:
+        values["y"] += 1900 if values["y"] >= SHORT_YEAR else 2000
     try:
-        day = dt.datetime.strptime(text, pattern).date()
+        day = dt.date(values["y"], values["m"], values["d"])
     except ValueError:
         return text
     if not FIRST_DAY <= day <= LAST_DAY:
         return text
-    while True:  # with the month first, walk on to a day that can only be read so, as no other date gets it
+
+    def written(day: dt.date) -> str | None:
+        """The date in the format of ``text``, or None if it doesn't fit or would be read in another order."""
+        if order == "mdy" and day.day <= 12 or short_year and not 1900 + SHORT_YEAR <= day.year < 2000 + SHORT_YEAR:
+            return None
+        found = {"y": f"{day.year % 100:02}" if short_year else f"{day.year:04}", "m": str(day.month), "d": str(day.day)}
+        out = []
+        for part, old in zip(order, parts, strict=True):
+            new = found[part].zfill(2) if len(old) > 1 else found[part]
+            if len(new) != len(old):
+                return None
+            out.append(new)
+        return mark.join(out)
+
+    while True:  # walk on to a date that fits, so that no two dates of one format meet
         moved = permuted((day - FIRST_DAY).days, (LAST_DAY - FIRST_DAY).days + 1, key, "date")
         day = FIRST_DAY + dt.timedelta(moved)
-        if not month_first or day.day > 12:
-            return day.strftime(pattern)
+        if new := written(day):
+            return new
 
 
 def phone(text: str, key: bytes) -> str:

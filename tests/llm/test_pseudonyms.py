@@ -12,12 +12,14 @@ KEY = b"a key made up for the test"
 # Made-up values of every format, none of them anyone's.
 VALUES = {
     "4111 1111 1111 1111": r"\d{4} \d{4} \d{4} \d{4}",
-    "9807915762804490": r"\d{16}",
     "GB82 WEST 1234 5698 7654 32": r"GB\d{2} [A-Z]{4} \d{4} \d{4} \d{4} \d{2}",
     "97.51.17.173": r"\d{1,3}(\.\d{1,3}){3}",
     "1987-02-28": r"(19|20)\d\d-[01]\d-[0-3]\d",
     "31/12/1999": r"[0-3]\d/[01]\d/(19|20)\d\d",
     "12/25/1990": r"[01]\d/(1[3-9]|[23]\d)/(19|20)\d\d",
+    "3/4/1990": r"[1-9]/[1-9]/(19|20)\d\d",
+    "3.14.1990": r"[1-9]\.(1[3-9]|[23]\d)\.(19|20)\d\d",
+    "12/25/90": r"[01]\d/(1[3-9]|[23]\d)/\d\d",
     "02.29.2000": r"[01]\d\.(1[3-9]|[23]\d)\.(19|20)\d\d",
     "+1 (017) 555-7713": r"\+1 \(\d{3}\) \d{3}-\d{4}",
     "555-123-4567": r"\d{3}-\d{3}-\d{4}",
@@ -81,8 +83,19 @@ def test_dates_never_share_a_pseudonym():
     assert len(found) == len(dates)
 
 
+def test_short_dates_never_share_a_pseudonym():
+    dates = [f"{d}/{m}/{y:02}" for d in range(1, 29) for m in range(1, 13) for y in (0, 29, 30, 99)]
+    assert len({pseudonymised(date, KEY) for date in dates}) == len(dates)
+
+
+# Made-up numbers that fail the check digit of cards: a long number, a time stamp and a book number.
+@pytest.mark.parametrize("number", ["9807915762804490", "1700000000000", "978-3-16-148410-0", "4111 1111 1111 1112"])
+def test_numbers_without_a_valid_check_digit_stay(number):
+    assert pseudonymised(f"no. {number}", KEY) == f"no. {number}"
+
+
 def test_other_texts_stay_as_they_are():
-    for text in ("", "version 3.", "CC BY-NC 4.0.", "300.1.1.1", "2023-02-30", "02/30/2023", "13/13/2023", "in 2024, 12 of 345", "a @ b", "1.2.3.4.5"):
+    for text in ("", "version 3.", "release 3.11.12", "CC BY-NC 4.0.", "300.1.1.1", "2023-02-30", "02/30/2023", "13/13/2023", "in 2024, 12 of 345", "a @ b", "1.2.3.4.5"):
         assert pseudonymised(text, KEY) == text
 
 
