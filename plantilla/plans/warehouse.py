@@ -393,7 +393,7 @@ class Warehouse:
         Tables that no run has reached yet are loaded with ``backfill`` (one set-based pass that
         commits the same rows the runs would).  Those that have some runs get the others one at a time.
         """
-        runs = sorted(runs or self.src.extract_times())
+        runs = sorted(self.src.extract_times() if runs is None else runs)
         steps = tuple(s for s in self.STEPS if steps is None or s in steps)
         # Facts bind to versions as of their run, so dimensions may be ahead of them.
         for part in ([s for s in steps if s not in FACT_SCHEMAS], [s for s in steps if s in FACT_SCHEMAS]) if bootstrap else [steps]:
