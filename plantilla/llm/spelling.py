@@ -52,13 +52,14 @@ def word_counts(docs: DataFrame, least_chars: int = 6, least_count: int = 5) ->
 
         for batch in batches:
             for text in batch["text"]:
-                held.update(WORD.findall(text.encode().lower()))
+                held.update(WORD.findall((text or "").encode().lower()))
                 if len(held) > HELD_WORDS:
                     yield flushed()
                     held.clear()
         yield flushed()
 
-    words = docs.filter("text is not null").select("text").mapInPandas(counted, "word string, n long")
+    # Null texts are passed over above: a filter would compute a derived text column twice.
+    words = docs.select("text").mapInPandas(counted, "word string, n long")
     return words.groupBy("word").agg(F.sum("n").alias("n")).filter(F.col("n") >= least_count)
 
 
