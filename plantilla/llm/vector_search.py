@@ -1,14 +1,16 @@
 """Exact top-k search by integer inner product over an impact-ordered index.
 
-Vectors are turned into integers and dealt into blocks.  A block's index holds its components by
-impact: a component's size in steps of ``2 ** STEP_BITS``.  The segment of one impact has all
-components of that size, whichever vector and dimension they belong to.
+Vectors are turned into integers and dealt into blocks, each of which becomes an index.  It has a
+posting segment for every pair of a dimension and an impact that occur: the vectors whose
+component in this dimension has this impact.  An impact stands for the components whose size begins with
+the same three binary digits, so there are few of them, however large a component is.
 
 A search takes the segments from the highest impact down and adds what each contributes to the
 scores.  What is still missing from a score is at most the length of the query times the length of
-what the segments have left of the vector.  The search stops early only once this bound proves
-that no query has many possible members left.  All vectors that may still belong to a query's best
-are then scored exactly.
+what the segments so far leave of the vector.  The search stops once this bound rules out so many
+vectors that scoring the others exactly takes less work than the segments left.
+
+Every vector is sent to one block only; the queries are sent to each.
 """
 
 from __future__ import annotations
@@ -24,9 +26,9 @@ from pyspark.sql.window import Window
 from plantilla.llm.tables import read, stored
 
 SCALE = 1024
-STEP_BITS = 5
-BLOCK_ROWS = 8192
-QUERY_ROWS = 512
+BLOCK_ROWS = 16384
+QUERY_ROWS = 128
+ROUNDING = 2.0**-22  # more than single precision can lose of a score for each component, as a share of both lengths
 
 
 def integers(vectors: DataFrame) -> DataFrame:
@@ -43,39 +45,76 @@ def integers(vectors: DataFrame) -> DataFrame:
 
 
 def matrix(rows: pd.Series, width: int) -> np.ndarray:
-    """The vectors as rows; shorter ones end in zeros."""
-    out = np.zeros((len(rows), width))
+    """The vectors as rows of ``width``: shorter ones end in zeros, longer ones are cut."""
+    out = np.zeros((len(rows), width), np.int64)
     for i, x in enumerate(rows):
-        out[i, : len(x)] = x
+        out[i, : len(x)] = x[:width]
     return out
 
 
-def best(queries: pd.DataFrame, block: pd.DataFrame, k: int) -> pd.DataFrame:
-    """Every query's ``k`` best vectors of the block: ``(query_id, vec_id, score)``."""
-    width = max(queries["x"].map(len).max(), block["x"].map(len).max())
-    q, x = matrix(queries["x"], width), matrix(block["x"], width)
-    ids, own = block["vec_id"].to_numpy(), queries["vec_id"].to_numpy()[:, None] == block["vec_id"].to_numpy()
-    impact = np.abs(x) // 2**STEP_BITS
-    reach = np.linalg.norm(q, axis=1, keepdims=True)
-    top = min(k, len(block))
-    scores, rest, possible = np.zeros((len(q), len(x))), x.copy(), ~own
-    for level in range(int(impact.max()), -1, -1):
-        segment = np.where(impact == level, np.sign(x) * (level + 0.5) * 2**STEP_BITS, 0)
-        scores += q @ segment.T
-        rest -= segment
-        missing = reach * np.linalg.norm(rest, axis=1) * (1 + 1e-9)
-        sure = np.where(own, -np.inf, scores - missing)
-        least = np.partition(sure, -top, axis=1)[:, -top, None]
-        possible = ~own & (scores + missing >= least)
-        if possible.sum(axis=1).max() <= 4 * k:
-            break
-    at_query, at_vector = np.nonzero(possible)
-    exact = np.empty(len(at_query), np.int64)
-    for i in range(0, len(exact), 1 << 16):
-        part = slice(i, i + (1 << 16))
-        exact[part] = np.einsum("ij,ij->i", q[at_query[part]], x[at_vector[part]])
-    found = pd.DataFrame({"query_id": queries["vec_id"].to_numpy()[at_query], "vec_id": ids[at_vector], "score": exact})
-    return found.sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True]).groupby("query_id").head(k)
+class ImpactIndex:
+    """The vectors of one block, as posting segments in the order of their impact."""
+
+    def __init__(self, block: pd.DataFrame, k: int):
+        block = block.sort_values("vec_id")
+        x = matrix(block["x"], block["x"].map(len).max())
+        # Equal vectors have equal scores, so no query has more than its k smallest ids, itself left out.
+        content = pd.Series([row.tobytes() for row in x])
+        first = (content.groupby(content).cumcount() <= k).to_numpy()
+        self.k, self.ids, self.x = k, block["vec_id"].to_numpy()[first], x[first]
+
+        at_vector, at_dimension = np.nonzero(self.x)
+        component = self.x[at_vector, at_dimension].astype(float)
+        fraction, exponent = np.frexp(np.abs(component))
+        impact = np.ldexp(np.floor(fraction * 8) / 8 + 1 / 16, exponent)
+        order = np.lexsort((at_vector, at_dimension, -impact))
+        at_vector, at_dimension, impact = at_vector[order], at_dimension[order], impact[order]
+        signed = np.copysign(impact, component[order])
+
+        # Segments come in stages, each with what may be missing from every vector's score after it, and
+        # the components to come.  Lengths are shares of the longest, and scores are those of queries of length 1.
+        self.stages: list[tuple[list[tuple[int, np.ndarray, np.ndarray]], np.ndarray, int]] = []
+        rest = self.x.astype(float)
+        length = before = np.linalg.norm(rest, axis=1)
+        longest = length.max()
+        ends = np.flatnonzero((np.diff(impact) != 0) | (np.diff(at_dimension) != 0)) + 1
+        start, segments = 0, []
+        for end in [*ends, len(impact)] if len(impact) else []:
+            rows, dimension = at_vector[start:end], at_dimension[start]
+            segments.append((dimension, rows, (signed[start:end, None] / longest).astype(np.float32)))
+            rest[rows, dimension] -= signed[start:end]
+            last = end == len(impact)
+            if last or impact[end] != impact[start]:
+                left = np.linalg.norm(rest, axis=1)
+                if last or left.sum() <= before.sum() / 2:
+                    missing = (left + ROUNDING * rest.shape[1] * length) / longest
+                    self.stages.append((segments, missing[:, None].astype(np.float32), len(impact) - end))
+                    before, segments = left, []
+            start = end
+
+    def best(self, queries: pd.DataFrame) -> pd.DataFrame:
+        """Every query's ``k`` best vectors of the block: ``(query_id, vec_id, score)``."""
+        q = matrix(queries["x"], self.x.shape[1])
+        asked = queries["vec_id"].to_numpy()
+        weights = (q.T / np.maximum(np.linalg.norm(q.astype(float), axis=1), 1)).astype(np.float32)
+        others = self.ids[:, None] != asked
+        scores, possible = np.zeros(others.shape, np.float32), others
+        top = min(self.k, len(self.ids))
+        for segments, missing, to_come in self.stages:
+            for dimension, rows, impacts in segments:
+                scores[rows] += impacts * weights[dimension]
+            sure = np.where(others, scores - missing, -np.inf)
+            least = np.partition(sure, -top, axis=0)[-top]
+            possible = others & (scores + missing >= least)
+            if possible.sum() * q.shape[1] <= to_come * len(asked):
+                break
+        at_vector, at_query = np.nonzero(possible)
+        exact = np.empty(len(at_query), np.int64)
+        for i in range(0, len(exact), 1 << 16):
+            part = slice(i, i + (1 << 16))
+            exact[part] = np.einsum("ij,ij->i", q[at_query[part]], self.x[at_vector[part]])
+        found = pd.DataFrame({"query_id": asked[at_query], "vec_id": self.ids[at_vector], "score": exact})
+        return found.sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True]).groupby("query_id").head(self.k)
 
 
 def top_k(queries: DataFrame, vectors: DataFrame, k: int = 10) -> DataFrame:
@@ -85,25 +124,31 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 10) -> DataFrame:
     ignored.  Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; equal scores rank by the
     smaller id.  A query with fewer candidates gets all of them.  Rows with a null id, and vectors
     that are null, empty or hold a null or non-finite component, take no part.  Vectors of different
-    lengths are compared as if the shorter one ended in zeros.
+    lengths are compared as if the shorter one ended in zeros.  Scores must fit a 64-bit integer.
     """
     asked, held = stored(integers(queries), "queries"), stored(integers(vectors), "vectors")
-    query_blocks = asked.count() // QUERY_ROWS + 1
-    vector_blocks = held.count() // BLOCK_ROWS + 1
-
-    def dealt(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
-        """Every row in one of its table's blocks, once for each block of the other table."""
-        block = F.pmod(F.xxhash64("vec_id"), F.lit(own_blocks)).cast("int").alias(own)
-        return rows.select("vec_id", "x", block, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))).alias(other))
-
-    def search(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        if asked.empty or held.empty:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
-        return best(asked, held, k)
-
-    left = dealt(asked, "q", query_blocks, "v", vector_blocks).groupBy("q", "v")
-    right = dealt(held, "v", vector_blocks, "q", query_blocks).groupBy("q", "v")
-    found = left.cogroup(right).applyInPandas(search, "query_id long, vec_id long, score long")
+    blocks = held.count() // BLOCK_ROWS + 1
+    block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block")
+    every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")
+    rows = held.select(block, F.lit(False).alias("asks"), "vec_id", "x")
+    rows = rows.unionByName(asked.select(every_block, F.lit(True).alias("asks"), "vec_id", "x"))
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Index the vectors of a block, then answer the queries that follow them piece by piece."""
+        current, parts, index = None, [], None
+        for batch in batches:
+            for (number, asks), part in batch.groupby(["block", "asks"]):
+                if number != current:
+                    current, parts, index = number, [], None
+                if not asks:
+                    parts.append(part)
+                elif parts:
+                    index = index or ImpactIndex(pd.concat(parts), k)
+                    for start in range(0, len(part), QUERY_ROWS):
+                        yield index.best(part.iloc[start : start + QUERY_ROWS])
+
+    dealt = rows.repartitionById(blocks, "block").sortWithinPartitions("block", "asks")
+    found = dealt.mapInPandas(search, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
