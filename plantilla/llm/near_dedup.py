@@ -13,8 +13,9 @@ or more, agree in at least ``MATCHES`` of them but for about one pair in 100,000
   id and the one whose values are the most common.  What this links is one component, and pairs
   within a component need no further comparison.
 * Only lists with members of several components stay open.  Their members are posted again, now
-  under their shingles and by the same rule, which rules out every member with too many shingles
-  of its own.  What still meets is compared.  So a large group of near copies costs a few
+  under their shingles and by the same rule.  The smaller set of a pair needs a shorter prefix
+  than the larger one, so pages that share a template but have too many shingles of their own
+  never meet.  What still meets is compared.  So a large group of near copies costs a few
   comparisons per member, not one per pair.
 * Pairs are confirmed on their full shingle sets.
 """
@@ -129,13 +130,15 @@ def across_parts(members: DataFrame, texts: DataFrame, width: int, percent: int)
     n = F.size("items").alias("n")
     room = F.floor(F.col("n") * (100 - percent) / 100) + 1
     posted = rarest_shared(lists.select("id", n, F.explode("items").alias("item")), room).join(members, "id")
-    left, right = posted.alias("l"), posted.alias("r")
+    # A set that is no larger than its partner has at least 2 * percent / (100 + percent) of its items in common.
+    smaller = posted.filter(F.col("place") <= F.floor(F.col("n") * (100 - percent) / (100 + percent)) + 1)
+    left, right = smaller.alias("l"), posted.alias("r")
     # At the rarest item that two classes share, only what follows it in both can be common too.
     common = 1 + F.least(F.col("l.n") - F.col("l.place"), F.col("r.n") - F.col("r.place"))
     possible = 100 * common >= percent * (F.col("l.n") + F.col("r.n") - common)
-    apart = (F.col("l.id") < F.col("r.id")) & (F.col("l.part") != F.col("r.part"))
-    met = left.join(right, (F.col("l.item") == F.col("r.item")) & apart & possible)
-    return met.select(F.col("l.id").alias("a"), F.col("r.id").alias("b")).distinct()
+    in_order = (F.col("l.n") < F.col("r.n")) | (F.col("l.n") == F.col("r.n")) & (F.col("l.id") < F.col("r.id"))
+    met = left.join(right, (F.col("l.item") == F.col("r.item")) & in_order & (F.col("l.part") != F.col("r.part")) & possible)
+    return met.select(F.least("l.id", "r.id").alias("a"), F.greatest("l.id", "r.id").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from corpus import SCHEMA, documents, words
 
 from plantilla.llm.components import connected_components
-from plantilla.llm.near_dedup import near_duplicates
+from plantilla.llm.near_dedup import across_parts, near_duplicates
 from plantilla.llm.shingles import shingles
 
 
@@ -67,6 +67,27 @@ def test_links_just_at_the_threshold(spark):
     assert {tuple(row) for row in found.collect()} == expected(texts, 4)
 
 
+def met(spark, texts: list[str]) -> set[tuple]:
+    """The pairs to compare when every text is a part of its own."""
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    members = rows.selectExpr("doc_id as id", "doc_id as part")
+    return {tuple(pair) for pair in across_parts(members, rows, 4, 80).collect()}
+
+
+def test_pages_of_one_template_do_not_meet(spark):
+    template = words(120, 7)
+    assert met(spark, [" ".join(template + words(20, 1000 + i, "uvwxyz")) for i in range(400)]) == set()
+
+
+def test_sets_of_all_sizes_meet_if_similar(spark):
+    draw, base = random.Random(5), words(90, 6)
+    texts = [" ".join(base[draw.randint(0, 12) : 90 - draw.randint(0, 12)] + words(draw.randint(0, 8), i)) for i in range(150)]
+    sets = [shingle_set(text, 4) for text in texts]
+    similar = {(a, b) for b in range(150) for a in range(b) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    assert len(similar) > 1000
+    assert similar <= met(spark, texts)
+
+
 def test_empty_table_and_low_threshold(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert near_duplicates(empty).count() == 0
