@@ -13,6 +13,7 @@ kept per document.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Collection
 from dataclasses import dataclass, field
@@ -28,6 +29,7 @@ MEASURES = ["length", "variety", "symbols", "capitals", "word_length", "lines"]
 RIDGE = 1e-4  # added to every variance, so that a measure without spread does no harm
 STEPS = 30
 CLOSE = 1e-4  # largest accepted gap to a target, as a share of all tokens
+MISSED = 0.01  # a share this far from the one aimed at is reported in the log
 
 
 def with_measures(docs: DataFrame, *kept: str) -> DataFrame:
@@ -70,6 +72,8 @@ class Mixture:
     covariances: list[np.ndarray]
     most: float = 1.0  # highest rate
     steps: list[list[float]] = field(default_factory=list)
+    aims: dict[str, float] = field(default_factory=dict)  # share of the expected tokens aimed at, by domain
+    reached: dict[str, float] = field(default_factory=dict)  # and the one that the rates lead to
 
     def scores(self) -> list[Column]:
         """Each domain's log likelihood, from a normal distribution of the measures within it."""
@@ -143,13 +147,14 @@ def fit_rates(known: DataFrame, mixture: Mixture, shares: dict[str, float], limi
     """Take gradient steps until every domain's expected tokens are close to its target, or stay where they are.
 
     The mixture is as large as it can be with the domain that is shortest of its share at the
-    highest rate.
+    highest rate.  Where texts are hard to tell apart, no rates may give that size the wanted shares:
+    ``mixture.reached`` has the shares that came out, and a warning names those that miss their aim.
     """
     if not mixture.domains:
         return
     totals = [F.sum(F.col("tokens") * F.col(f"p{d}") * F.col("rate")) for d in range(len(mixture.domains))]
     whole = last = None
-    for _ in range(STEPS):
+    for step in range(STEPS + 1):
         now = np.array([x or 0.0 for x in known.withColumn("rate", mixture.rate()).agg(*totals).first()])
         if whole is None:
             whole = now
@@ -158,11 +163,17 @@ def fit_rates(known: DataFrame, mixture: Mixture, shares: dict[str, float], limi
             wanted = mixture.most * weights * min((now[weights > 0] / weights[weights > 0])[now[weights > 0] > 0], default=0.0)
         gap = now - wanted
         near = CLOSE * whole.sum()
-        if np.abs(gap).max() <= near or last is not None and np.abs(now - last).max() <= near / 10:
+        if step == STEPS or np.abs(gap).max() <= near or last is not None and np.abs(now - last).max() <= near / 10:
             break
         last = now
         # A domain's tokens bound how much its total can react to a step, so no step goes too far.
         mixture.steps.append([float(g / w) if w else 0.0 for g, w in zip(gap, whole, strict=True)])
+    if now.sum():
+        mixture.aims = dict(zip(mixture.domains, weights.tolist(), strict=True))
+        mixture.reached = dict(zip(mixture.domains, (now / now.sum()).tolist(), strict=True))
+    missed = {d: (aim, mixture.reached[d]) for d, aim in mixture.aims.items() if abs(aim - mixture.reached[d]) > MISSED}
+    if missed:
+        logging.getLogger(__name__).warning("shares of tokens not reached (wanted, reached): %s", missed)
 
 
 def copies(rate: Column) -> Column:
@@ -182,6 +193,7 @@ def mixture_rates(
     ``most`` is the highest rate: 1 repeats no document.  The share of a ``limited`` domain is an upper
     bound: if it has less, no other domain is thinned out to make up for it.  Returns one row per
     input row: ``doc_id``, ``tokens``, ``rate``, ``copies`` and ``domains``, the probability of every domain.
+    The mixture's ``aims`` and ``reached`` tell how close the shares came.
 
     Null and empty texts have no tokens and the rate that their measures, all 0, lead to.  In a
     corpus without tokens or labels every rate is 1.  Repeated rows get the same rate and copies.

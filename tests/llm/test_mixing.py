@@ -28,6 +28,19 @@ def test_expected_tokens_match_the_shares(spark, share, most):
     assert sum(right) >= 0.99 * len(right)
 
 
+def test_shares_out_of_reach_are_reported(spark, caplog):
+    """Labels dealt at random: no text belongs to one domain more than to the other."""
+    docs = documents(spark, [" ".join(words(60, i)) for i in range(300)])
+    labels = spark.createDataFrame([(i, "ab"[i * 7919 % 13 % 2], 0) for i in range(1, 301)], SCHEMA)
+    rates, mixture = mixture_rates(docs, labels, {"a": 0.95, "b": 0.05})
+    found = rates.collect()
+    totals = {d: sum(r["tokens"] * r["rate"] * r["domains"][d] for r in found) for d in "ab"}
+    assert mixture.aims == pytest.approx({"a": 0.95, "b": 0.05})
+    assert mixture.reached == pytest.approx({d: total / sum(totals.values()) for d, total in totals.items()})
+    assert mixture.reached["a"] < 0.94
+    assert "not reached" in caplog.text
+
+
 def test_scarce_limited_domain_costs_no_other_tokens(spark):
     docs, labels = corpus(spark)
     scarce = docs.filter("doc_id > 600 or (doc_id - 1) % 3 > 0 or doc_id < 40")
