@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from plantilla.operators.erasure import erased_people
 from plantilla.operators.facts import as_of_version
 from plantilla.operators.store import TableStore, bucket, fresh_store_root
 from plantilla.plans import warehouse as W
@@ -26,22 +27,27 @@ def merge_latest(store: TableStore, table: str, rows: DataFrame, source: str) ->
     return store.write(table, latest_state(rows, key), bucket(key)), parts
 
 
+def record_mirror(store: TableStore, table: str, path: str, parts: list[int] | None, extracts: list) -> None:
+    """Stage a mirror's new folder and the ``extracts`` that it takes in."""
+    store.record(table, "replace", path, None, 0, 0, parts=parts)
+    for extracted_at in extracts:
+        store.record(table, "append", None, extracted_at, 0, 0)
+
+
 def mirror(spark: SparkSession, base_dir: str, table: str, root: str | None = None) -> DataFrame:
     """A stored copy of a source table with one row per record, brought up to the latest extract.
 
     The copy in ``root`` knows which extracts it holds, so one that lands late is merged as well.
     """
     store = TableStore(spark, root or fresh_store_root(spark, "mirror"))
-    src = SourceTables(spark, base_dir)
+    src = SourceTables(spark, base_dir, erased=erased_people(store))
     log, seen = src.raw(table), store.finished_runs(table)
     missing = [t for t in src.extract_times((table,)) if t not in seen]
     if missing or not store.exists(table):
         if seen:
             log = log.filter(F.col("extracted_at").isin([F.lit(t).cast("timestamp_ntz") for t in missing]))
         path, parts = merge_latest(store, table, log, table)
-        store.record(table, "replace", path, None, 0, 0, parts=parts)
-        for extracted_at in missing:
-            store.record(table, "append", None, extracted_at, 0, 0)
+        record_mirror(store, table, path, parts, missing)
         store.merge_small(table, SOURCE_SCHEMAS[table], bucket(SOURCE_KEYS[table]))
         store.commit()
     return store.read(table, SOURCE_SCHEMAS[table])

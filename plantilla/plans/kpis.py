@@ -1,13 +1,14 @@
-"""Monthly key figures per department: staff turnover, and the scorecard that joins all figures.
+"""Monthly key figures per department: staff turnover, payroll movements, and the scorecard that joins all figures.
 
-Employees count for the department they are in now, in every month.
+Employees count for the department they are in now, in every month.  The payroll bridge alone follows
+them through the departments they were in.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantilla.operators.store import TableStore, fresh_store_root
@@ -54,6 +55,63 @@ def turnover_by_department(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def monthly_staff(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Department and salary, as known at 01:00 on the first of each month, of everyone employed that day.
+
+    Covers the first day of every month and the day after the last one.
+    """
+    src = SourceTables(spark, base_dir)
+    # A state counts from the first month's start that it was extracted by, until the next one's.
+    before = F.expr("interval '0 01:00:00.000001' day to second")
+
+    def first_start(at: str) -> Column:
+        return F.add_months(F.trunc((F.col(at) - before).cast("date"), "month"), 1)
+
+    following = F.lead("extracted_at").over(Window.partitionBy("employee_id").orderBy("extracted_at"))
+    start, end = F.lit(FIRST_MONTH).cast("date"), F.add_months(F.lit(LAST_MONTH).cast("date"), 1)
+    states = src.raw("employees").select("employee_id", "department_id", "salary", "hire_date", "extracted_at", following.alias("next"))
+    states = states.withColumn("from", F.greatest(first_start("extracted_at"), start))
+    states = states.withColumn("to", F.least(F.add_months(first_start("next"), -1), end)).filter("from <= to")
+    days = F.explode(F.sequence("from", "to", F.expr("interval 1 month"))).alias("day")
+    left = leaving_days(spark, base_dir, src.employees)
+    staff = states.select("employee_id", "department_id", "salary", "hire_date", days).join(left, "employee_id", "left")
+    return staff.filter("hire_date < day and (last_day is null or last_day >= day)").drop("hire_date", "last_day")
+
+
+def payroll_bridge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What moved each department's payroll in every month of 2023 and 2024.
+
+    The closing payroll is the opening one plus joiners, pay changes and transfers in, less leavers and
+    transfers out.  A transfer leaves with the old salary and arrives with the new one.
+    """
+    state = F.struct("department_id", "salary")
+    staff = monthly_staff(spark, base_dir)
+    starts = staff.select("employee_id", F.col("day").alias("month"), state.alias("old"))
+    ends = staff.select("employee_id", F.add_months("day", -1).alias("month"), state.alias("new"))
+    moves = starts.unionByName(ends, allowMissingColumns=True).groupBy("employee_id", "month")
+    moves = moves.agg(F.first("old", True).alias("old"), F.first("new", True).alias("new"))
+    old, new = F.col("old.salary"), F.col("new.salary")
+    joined, left = F.col("old").isNull(), F.col("new").isNull()
+    stayed = ~joined & ~left & F.col("old.department_id").eqNullSafe(F.col("new.department_id"))
+    moved = ~joined & ~left & ~stayed
+
+    def entry(department: str, **amounts: Column) -> Column:
+        parts = ("opening", "joiners", "leavers", "pay_changes", "transfers_in", "transfers_out", "closing")
+        values = [F.coalesce(amounts.get(p, F.lit(0)), F.lit(0)).cast("decimal(12,2)").alias(p) for p in parts]
+        return F.struct(F.col(department).alias("department_id"), *values)
+
+    entries = F.array_compact(F.array(
+        F.when(~joined, entry("old.department_id", opening=old, leavers=F.when(left, old), transfers_out=F.when(moved, old))),
+        F.when(~left, entry(
+            "new.department_id", closing=new, joiners=F.when(joined, new), transfers_in=F.when(moved, new), pay_changes=F.when(stayed, new - old)
+        )),
+    ))
+    first, last = (F.lit(m).cast("date") for m in (FIRST_MONTH, LAST_MONTH))
+    booked = moves.filter(F.col("month").between(first, last)).select("month", F.inline(entries))
+    amounts = [c for c in booked.columns if c not in ("month", "department_id")]
+    return booked.groupBy("department_id", "month").agg(*[F.sum(c).cast("decimal(22,2)").alias(c) for c in amounts])
+
+
 def _by_month(records: DataFrame, employees: DataFrame, day: str, value: str) -> DataFrame:
     """Number of records, and sum and number of their known values, per department and month."""
     month = F.trunc(day, "month").alias("month")

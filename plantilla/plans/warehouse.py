@@ -26,7 +26,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -41,6 +41,7 @@ from pyspark.sql.types import (
 )
 
 from plantilla.operators.calendar import CALENDAR_COLUMNS, calendar
+from plantilla.operators.erasure import erased_people, without_personal_values
 from plantilla.operators.intervals import split_by_month
 from plantilla.operators.facts import (
     as_of_version,
@@ -250,8 +251,8 @@ class Warehouse:
         calendar_span: tuple[dt.date, dt.date] = (CALENDAR_START, CALENDAR_END),
     ):
         self.spark = spark
-        self.src = SourceTables(spark, base_dir, layout)
         self.store = TableStore(spark, root or fresh_store_root(spark, "warehouse"))
+        self.src = SourceTables(spark, base_dir, layout, erased_people(self.store))
         self.match_on = match_on
         self.calendar_span = calendar_span
 
@@ -329,6 +330,65 @@ class Warehouse:
         )
         self.store.merge_small(name, stored.schema, in_bucket)
 
+    def repair_dimension(self, name: str) -> DataFrame:
+        """Take up extracts that arrived after later ones had been loaded; returns the versions that changed.
+
+        The histories of the late records are replayed whole and compared with the stored ones, and buckets
+        with a difference are written anew.  Every version keeps its surrogate key.  One that merely starts
+        earlier keeps it too, so its key still names what it named before.  One row per version that was
+        ``added``, ``removed`` or ``changed`` (in its end only).
+        """
+        table, spec, order = DIMENSIONS[name]
+        key, done = spec.natural_key, self.finished(name)
+        late = [t for t in self.src.extract_times((table,)) if done and t < max(done) and t not in done]
+        # Versions follow from the values as extracted; those of erased people are left out afterwards.
+        log = SourceTables(self.spark, self.src.base_dir, self.src.layout).raw(table)
+        log = log.filter(F.col("extracted_at") <= F.lit(max(done, default=None)).cast("timestamp_ntz"))
+        arrived = log.filter(F.col("extracted_at").isin([F.lit(t).cast("timestamp_ntz") for t in late])).select(key).distinct()
+        in_bucket = bucket([key])
+        met = sorted(r[0] for r in arrived.select(in_bucket).distinct().collect()) if late else []
+        stored = self.dimension(name, met)
+        now = scd2_history(log.join(arrived, key, "left_semi"), spec, with_keys=False).drop(spec.surrogate_key)
+        now = without_personal_values(now, self.src.erased)
+        before = stored.join(arrived, key, "left_semi").select(
+            key, "valid_from", F.col("valid_to").alias("old_valid_to"), F.col(spec.surrogate_key).alias("old_key")
+        )
+        both = now.withColumn("now", F.lit(True)).join(before, [key, "valid_from"], "full")
+        # A stored version that is gone has become part of the one before it, which takes over its key.
+        following = Window.partitionBy(key).orderBy("valid_from")
+        gone = F.col("now").isNull()
+        inherited = F.when(F.lead(gone).over(following), F.lead("old_key").over(following))
+        change = (
+            F.when(gone, "removed").when(F.col("old_key").isNull(), "added")
+            .when(~F.col("valid_to").eqNullSafe(F.col("old_valid_to")), "changed")
+        )
+        both = both.select("*", change.alias("change"), F.coalesce("old_key", inherited).alias(spec.surrogate_key)).checkpoint()
+        changes = both.filter("change is not null")
+        if late:
+            self._write_repair(name, both.filter("now"), changes, stored.join(arrived, key, "left_anti"), late)
+        return changes.select(
+            F.lit(name).alias("dimension"), F.col(key).alias("natural_key"), "valid_from", "change",
+            "old_valid_to", F.col("valid_to").alias("new_valid_to"),
+        )
+
+    def _write_repair(self, name: str, repaired: DataFrame, changes: DataFrame, others: DataFrame, late: list) -> None:
+        """Replace the buckets that ``changes`` fall into, and record the ``late`` runs as finished."""
+        _, spec, order = DIMENSIONS[name]
+        in_bucket, columns = bucket([spec.natural_key]), dimension_columns(spec, order)
+        changed = sorted(r[0] for r in changes.select(in_bucket).distinct().collect())
+        sizes = {r["change"]: r["count"] for r in changes.groupBy("change").count().collect()}
+        if changed:
+            top, sk = self.store.top_key(name), spec.surrogate_key
+            new, added = assign_keys_counted(repaired.filter(F.col(sk).isNull()).drop(sk), [spec.natural_key, "valid_from"], sk, start=top, ordered=False)
+            whole = [df.select(columns) for df in (repaired.filter(F.col(sk).isNotNull()), new, others)]
+            whole = reduce(DataFrame.unionByName, whole).filter(in_bucket.isin(changed))
+            path = self.store.write(name, whole, in_bucket)
+            self.store.record(name, "replace", path, None, 0, 0, parts=changed, top_key=top + added)
+        for run_ts in late:
+            last = run_ts == late[-1]
+            self.store.record(name, "append", None, run_ts, sizes.get("added", 0) * last, sizes.get("changed", 0) * last)
+        self.store.commit()
+
     def _since_last_run(self, table: str, step: str, run_ts) -> DataFrame:
         """Source rows that no earlier run has shown to the table of ``step``."""
         rows = self.src.raw(table).filter(F.col("extracted_at") <= F.lit(run_ts).cast("timestamp_ntz"))
@@ -422,12 +482,12 @@ class Warehouse:
             if step == "dim_date":
                 days = calendar(self.spark, *self.calendar_span, existing=self.dim_date()).checkpoint()
                 added = {runs[0]: days.count()}
-                self._record_runs(step, "append", self.store.write(step, days), runs, added, {})
+                self.record_runs(step, "append", self.store.write(step, days), runs, added, {})
             elif step in DIMENSIONS:
                 spec = DIMENSIONS[step][1]
                 path = self.store.write(step, dimension_history(src, step), bucket([spec.natural_key]))
                 written = self.spark.read.schema(self.dimension(step).schema).parquet(path)
-                self._record_runs(step, "replace", path, runs, counts(written, "valid_from"), counts(written, "valid_to"))
+                self.record_runs(step, "replace", path, runs, counts(written, "valid_from"), counts(written, "valid_to"))
             else:
                 if runs[-1] not in self.finished("dim_employee"):
                     raise ValueError("fact steps need the dim_employee step")
@@ -439,16 +499,16 @@ class Warehouse:
                 }
                 path = self.store.write(self.stored_name(step), builders[step](employees), F.year("date"))
                 written = self.spark.read.schema(FACT_SCHEMAS[step]).parquet(path)
-                self._record_runs(self.stored_name(step), "append", path, runs, counts(written, "loaded_at"), {})
+                self.record_runs(self.stored_name(step), "append", path, runs, counts(written, "loaded_at"), {})
         self.store.commit()
 
-    def _record_runs(self, table: str, kind: str, path: str, runs: list, added: dict, closed: dict) -> None:
-        """One manifest row per run; the last one names the folder.  Keys run from 1, one per row."""
+    def record_runs(self, table: str, kind: str, path: str, runs: list, added: dict, closed: dict, top_key: int | None = None) -> None:
+        """One manifest row per run; the last one names the folder.  Unless ``top_key`` is given, keys run from 1, one per row."""
         for run_ts in runs:
             last = run_ts == runs[-1]
             self.store.record(
                 table, kind, path if last else None, run_ts, added.get(run_ts, 0), closed.get(run_ts, 0),
-                top_key=sum(added.values()) if last else None,
+                top_key=(top_key or sum(added.values())) if last else None,
             )
 
     def compact(self, name: str) -> DataFrame:
@@ -490,11 +550,11 @@ class _RestrictedSources(SourceTables):
     """Source tables limited to rows extracted at or before ``until``."""
 
     def __init__(self, src: SourceTables, until):
-        super().__init__(src.spark, src.base_dir, src.layout)
-        self.until = until
+        super().__init__(src.spark, src.base_dir, src.layout, src.erased)
+        self.src, self.until = src, until
 
     def raw(self, name: str) -> DataFrame:
-        df = super().raw(name)
+        df = self.src.raw(name)
         if "extracted_at" in df.columns:
             df = df.filter(F.col("extracted_at") <= F.lit(self.until).cast("timestamp_ntz"))
         return df
@@ -526,6 +586,16 @@ def scd2_employees(spark: SparkSession, base_dir: str, root: str | None = None)
     return _dimension_job(spark, base_dir, "dim_employee", root)
 
 
+def repair_dimensions(spark: SparkSession, base_dir: str, root: str) -> DataFrame:
+    """Take up extracts that the dimensions in ``root`` missed, and list every version this changes.
+
+    Doing it again, or sending rows again, changes nothing.  Facts keep the start of the version that they
+    were loaded with; where that version now starts earlier, the start lies within it.
+    """
+    wh = Warehouse(spark, base_dir, root)
+    return reduce(DataFrame.unionByName, [wh.repair_dimension(name) for name in DIMENSIONS])
+
+
 def _fact_job(spark: SparkSession, base_dir: str, name: str, root: str | None, match_on: str = "version") -> DataFrame:
     """Apply the runs that the fact table in ``root`` has not seen yet, and return it."""
     wh = Warehouse(spark, base_dir, root, match_on)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantilla.functions.dates import inclusive_days
+from plantilla.operators.erasure import without_personal_values
 from plantilla.sources.schemas import EXTRACT_LOGS, SOURCE_KEYS, SOURCE_SCHEMAS
 
 
@@ -74,15 +75,19 @@ def is_completed(status: str = "status") -> Column:
 
 
 class SourceTables:
-    """Typed access to the eight source tables under ``base_dir`` and their current states."""
+    """Typed access to the eight source tables under ``base_dir`` and their current states.
 
-    def __init__(self, spark: SparkSession, base_dir: str, layout: str = "tables"):
+    Personal values of the people in ``erased``, if given, are read as NULL.
+    """
+
+    def __init__(self, spark: SparkSession, base_dir: str, layout: str = "tables", erased: DataFrame | None = None):
         self.spark = spark
         self.base_dir = base_dir
         self.layout = layout
+        self.erased = erased
 
     def raw(self, name: str) -> DataFrame:
-        return read_source(self.spark, self.base_dir, name, self.layout)
+        return without_personal_values(read_source(self.spark, self.base_dir, name, self.layout), self.erased)
 
     def current(self, name: str) -> DataFrame:
         """Latest extracted state per record; plain tables are returned as they are."""
