@@ -55,10 +55,11 @@ def turnover_by_department(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def monthly_staff(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Department and salary, as known at 01:00 on the first of each month, of everyone employed that day.
+def staff_periods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Department and salary of everyone employed, as known at 01:00 on the first of each month.
 
-    Covers the first day of every month and the day after the last one.
+    One row per state, from the first to the last month (``from``, ``to``) at whose start it holds.  Covers
+    the first day of every month and the day after the last one.
     """
     src = SourceTables(spark, base_dir)
     # A state counts from the first month's start that it was extracted by, until the next one's.
@@ -69,13 +70,13 @@ def monthly_staff(spark: SparkSession, base_dir: str) -> DataFrame:
 
     following = F.lead("extracted_at").over(Window.partitionBy("employee_id").orderBy("extracted_at"))
     start, end = F.lit(FIRST_MONTH).cast("date"), F.add_months(F.lit(LAST_MONTH).cast("date"), 1)
-    states = src.raw("employees").select("employee_id", "department_id", "salary", "hire_date", "extracted_at", following.alias("next"))
-    states = states.withColumn("from", F.greatest(first_start("extracted_at"), start))
-    states = states.withColumn("to", F.least(F.add_months(first_start("next"), -1), end)).filter("from <= to")
-    days = F.explode(F.sequence("from", "to", F.expr("interval 1 month"))).alias("day")
     left = leaving_days(spark, base_dir, src.employees)
-    staff = states.select("employee_id", "department_id", "salary", "hire_date", days).join(left, "employee_id", "left")
-    return staff.filter("hire_date < day and (last_day is null or last_day >= day)").drop("hire_date", "last_day")
+    log = src.raw("employees").select("employee_id", "department_id", "salary", "hire_date", "extracted_at").join(left, "employee_id", "left")
+    states = log.withColumn("next", following).filter("hire_date is not null")
+    hired = F.add_months(F.trunc("hire_date", "month"), 1)
+    states = states.withColumn("from", F.greatest(first_start("extracted_at"), start, hired))
+    states = states.withColumn("to", F.least(F.add_months(first_start("next"), -1), end, F.trunc("last_day", "month")))
+    return states.filter("from <= to").select("employee_id", "department_id", "salary", "extracted_at", "from", "to")
 
 
 def payroll_bridge(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -83,13 +84,24 @@ def payroll_bridge(spark: SparkSession, base_dir: str) -> DataFrame:
 
     The closing payroll is the opening one plus joiners, pay changes and transfers in, less leavers and
     transfers out.  A transfer leaves with the old salary and arrives with the new one.
+
+    Periods are compared with their neighbours before they are spread over their months, so months are
+    only ever summed up, never sorted or shuffled per employee.
     """
+    by_time = Window.partitionBy("employee_id").orderBy("extracted_at")
     state = F.struct("department_id", "salary")
-    staff = monthly_staff(spark, base_dir)
-    starts = staff.select("employee_id", F.col("day").alias("month"), state.alias("old"))
-    ends = staff.select("employee_id", F.add_months("day", -1).alias("month"), state.alias("new"))
-    moves = starts.unionByName(ends, allowMissingColumns=True).groupBy("employee_id", "month")
-    moves = moves.agg(F.first("old", True).alias("old"), F.first("new", True).alias("new"))
+    periods = staff_periods(spark, base_dir).select(
+        "from", "to", state.alias("state"), F.lag("to").over(by_time).alias("last_to"),
+        F.lead("from").over(by_time).alias("next_from"), F.lead(state).over(by_time).alias("next_state"),
+    )
+    # Whoever comes from no earlier period joins in the month before this one's first day.
+    begins = F.when(F.add_months("last_to", 1) == F.col("from"), F.col("from")).otherwise(F.add_months("from", -1))
+    months = periods.select("*", F.explode(F.sequence(begins, "to", F.expr("interval 1 month"))).alias("month"))
+    follows = F.when(F.col("next_from") == F.add_months("to", 1), F.col("next_state"))
+    moves = months.select(
+        "month", F.when(F.col("month") >= F.col("from"), F.col("state")).alias("old"),
+        F.when(F.col("month") < F.col("to"), F.col("state")).otherwise(follows).alias("new"),
+    )
     old, new = F.col("old.salary"), F.col("new.salary")
     joined, left = F.col("old").isNull(), F.col("new").isNull()
     stayed = ~joined & ~left & F.col("old.department_id").eqNullSafe(F.col("new.department_id"))
