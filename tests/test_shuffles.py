@@ -5,6 +5,7 @@ import re
 import pytest
 
 from plantilla.plans.kpis import payroll_bridge
+from plantilla.plans.quality import validate_foreign_keys
 from plantilla.sources.schemas import SOURCE_SCHEMAS, TERMINATIONS
 
 
@@ -26,3 +27,9 @@ def exchanges(df):
 def test_payroll_is_not_shuffled_per_employee_and_month(spark, tables):
     found = exchanges(payroll_bridge(spark, tables))
     assert found and not [x for x in found if re.search(r"hashpartitioning\(employee_id#\d+, month", x)]
+
+
+def test_references_are_checked_in_small_partitions(spark, tables):
+    found = exchanges(validate_foreign_keys(spark, tables))
+    # One pass for each of the five tables that refer to another.
+    assert len([x for x in found if "REPARTITION_BY_NUM" in x]) == 5
