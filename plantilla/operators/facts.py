@@ -25,6 +25,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plantilla.operators.tables import spread
+
 FAR_FUTURE = "9999-12-31 00:00:00"
 
 
@@ -77,7 +79,8 @@ def version_segments(
         & (F.col(f"v.{version_from}") < F.coalesce(F.col("s._to"), _far()))
     )
     until = F.least(F.coalesce("s._to", _far()), F.coalesce(f"v.{version_to}", _far()))
-    return s.join(v, cond, "inner").withColumns(
+    # Members are hashed, so that their many records needn't be sorted.
+    return s.join(v.hint("shuffle_hash"), cond, "inner").withColumns(
         {"_seg": F.greatest(F.col("s._from"), F.col(f"v.{version_from}")), "_until": until}
     )
 
@@ -94,7 +97,7 @@ def first_appearance(
     seen_by = F.filter(loads, lambda r: (r >= F.col(run_col)) & (r < F.col("_until")))
     entries = segments.withColumn(run_col, F.explode(F.when(complete, F.array(run_col)).otherwise(seen_by)))
     by_load = Window.partitionBy(*match_cols).orderBy(run_col)
-    ranked = entries.repartition(*match_cols).withColumn("_rank", F.rank().over(by_load))
+    ranked = spread(entries, match_cols).withColumn("_rank", F.rank().over(by_load))
     return ranked.filter(~complete | (F.col("_rank") == 1)).drop("_rank", "_until")
 
 

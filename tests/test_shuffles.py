@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from plantilla.operators.facts import first_appearance
 from plantilla.plans.kpis import payroll_bridge
 from plantilla.plans.quality import validate_foreign_keys
 from plantilla.sources.schemas import SOURCE_SCHEMAS, TERMINATIONS
@@ -33,3 +34,10 @@ def test_references_are_checked_in_small_partitions(spark, tables):
     found = exchanges(validate_foreign_keys(spark, tables))
     # One pass for each of the five tables that refer to another.
     assert len([x for x in found if "REPARTITION_BY_NUM" in x]) == 5
+
+
+def test_facts_are_compared_in_small_partitions(spark):
+    rows = spark.createDataFrame([], "day date, loaded_at timestamp_ntz, _until timestamp_ntz")
+    rows = rows.unionByName(spark.range(9).selectExpr("date'2024-01-01' day", "timestamp_ntz'2024-01-01' loaded_at", "null _until"))
+    found = exchanges(first_appearance(rows, ["day"], []))
+    assert len(found) == 1 and "REPARTITION_BY_NUM" in found[0]
