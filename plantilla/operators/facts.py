@@ -50,12 +50,12 @@ def new_facts(candidates: DataFrame, stored: DataFrame, match_cols: list[str]) -
 def state_intervals(log: DataFrame, key: list[str], ts: str = "extracted_at") -> DataFrame:
     """Distinct states per record with ``_from`` = their extract time and ``_to`` = the next one.
 
-    Exact repeats collapse; the window is partitioned by the record key, whose
-    rows are bounded by the number of extracts.
+    Of the copies that one extract holds, the last is followed by another extract, and only it stays.
+    The window is partitioned by the record key, whose rows are bounded by the number of extracts.
     """
     w = Window.partitionBy(*key).orderBy(ts)
-    states = log.dropDuplicates([*key, ts])
-    return states.withColumn("_from", F.col(ts)).withColumn("_to", F.lead(ts).over(w))
+    states = log.withColumn("_from", F.col(ts)).withColumn("_to", F.lead(ts).over(w))
+    return states.filter("_to is null or _to <> _from")
 
 
 def version_segments(

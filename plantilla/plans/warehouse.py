@@ -497,7 +497,9 @@ class Warehouse:
                     "fact_reviews": lambda e: review_fact_history(src, e, runs),
                     "fact_training": lambda e: training_fact_history(src, e, runs),
                 }
-                path = self.store.write(self.stored_name(step), builders[step](employees), F.year("date"))
+                # Facts with their keys are kept already, so counting them doesn't compute them again.
+                facts = builders[step](employees)
+                path = self.store.write(self.stored_name(step), facts, F.year("date"), tasks=1 + facts.count() // FACTS_PER_FILE)
                 written = self.spark.read.schema(FACT_SCHEMAS[step]).parquet(path)
                 self.record_runs(self.stored_name(step), "append", path, runs, counts(written, "loaded_at"), {})
         self.store.commit()

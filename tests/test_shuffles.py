@@ -4,9 +4,10 @@ import re
 
 import pytest
 
-from plantilla.operators.facts import first_appearance
+from plantilla.operators.facts import first_appearance, state_intervals
 from plantilla.plans.kpis import payroll_bridge
 from plantilla.plans.quality import validate_foreign_keys
+from plantilla.sources.extracts import read_source
 from plantilla.sources.schemas import SOURCE_SCHEMAS, TERMINATIONS
 
 
@@ -41,3 +42,13 @@ def test_facts_are_compared_in_small_partitions(spark):
     rows = rows.unionByName(spark.range(9).selectExpr("date'2024-01-01' day", "timestamp_ntz'2024-01-01' loaded_at", "null _until"))
     found = exchanges(first_appearance(rows, ["day"], []))
     assert len(found) == 1 and "REPARTITION_BY_NUM" in found[0]
+
+
+def test_states_of_records_need_one_shuffle(spark, tables):
+    assert len(exchanges(state_intervals(read_source(spark, tables, "absences"), ["absence_id"]))) == 1
+
+
+def test_copies_of_a_state_count_once(spark):
+    log = spark.createDataFrame([(1, 1, "a"), (1, 1, "a"), (1, 3, "b"), (1, 3, "b")], "id int, extracted_at int, x string")
+    found = state_intervals(log, ["id"]).select("x", "_from", "_to").collect()
+    assert sorted(map(tuple, found)) == [("a", 1, 3), ("b", 3, None)]
