@@ -8,13 +8,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantilla.operators.erasure import ERASED_PEOPLE, erased_people, personal_rows, without_personal_values
+from plantilla.operators.erasure import ERASED_PEOPLE, erased_people, marked_personal, personal_rows, without_personal_values
 from plantilla.operators.keys import assign_keys
 from plantilla.operators.store import TableStore, bucket
 from plantilla.plans.history import mirror, record_mirror
 from plantilla.plans.kpis import leaving_days
 from plantilla.plans.warehouse import EMPLOYEE, EMPLOYEE_ORDER, Warehouse, counts, dimension_columns, dimension_history
-from plantilla.sources.extracts import SourceTables
+from plantilla.sources.extracts import SourceTables, latest_state
 from plantilla.sources.schemas import SOURCE_KEYS
 
 LEFT_BEFORE = dt.date(2024, 1, 1)
@@ -45,7 +45,8 @@ def erase_former_employees(
         rows = mirror(spark, base_dir, table, root) if root else src.current(table)
         path = new.store.write(table, without_personal_values(rows, people), bucket(SOURCE_KEYS[table]))
         record_mirror(new.store, table, path, None, src.extract_times((table,)))
-        found.append(personal_rows(rows, people).withColumn("table_name", F.lit(f"{table}_current")))
+        marked = marked_personal(rows) if root else latest_state(marked_personal(src.raw(table)), SOURCE_KEYS[table])
+        found.append(personal_rows(marked, people).withColumn("table_name", F.lit(f"{table}_current")))
     new.store.commit()
     return reduce(DataFrame.unionByName, found).select("employee_id", "table_name", "rows")
 
@@ -65,4 +66,4 @@ def _carry_dimension(new: Warehouse, src: SourceTables, people: DataFrame, root:
     path = new.store.write(name, erased.select(dimension_columns(EMPLOYEE, EMPLOYEE_ORDER)), bucket(["employee_id"]))
     written = src.spark.read.parquet(path)
     new.record_runs(name, "replace", path, runs, counts(written, "valid_from"), counts(written, "valid_to"), top)
-    return personal_rows(rows, people)
+    return personal_rows(marked_personal(rows), people)

@@ -4,10 +4,11 @@ import re
 
 import pytest
 
+from plantilla.operators.erasure import marked_personal, personal_rows
 from plantilla.operators.facts import first_appearance, state_intervals
 from plantilla.plans.kpis import payroll_bridge
 from plantilla.plans.quality import validate_foreign_keys
-from plantilla.sources.extracts import read_source
+from plantilla.sources.extracts import latest_state, read_source
 from plantilla.sources.schemas import SOURCE_SCHEMAS, TERMINATIONS
 
 
@@ -52,3 +53,9 @@ def test_copies_of_a_state_count_once(spark):
     log = spark.createDataFrame([(1, 1, "a"), (1, 1, "a"), (1, 3, "b"), (1, 3, "b")], "id int, extracted_at int, x string")
     found = state_intervals(log, ["id"]).select("x", "_from", "_to").collect()
     assert sorted(map(tuple, found)) == [("a", 1, 3), ("b", 3, None)]
+
+
+def test_personal_rows_are_counted_without_shuffling_their_values(spark, tables):
+    now = latest_state(marked_personal(read_source(spark, tables, "absences")), ["absence_id"])
+    found = exchanges(personal_rows(now, spark.range(1).selectExpr("'E1' employee_id")))
+    assert found and not [x for x in found if "comments#" in x]
