@@ -6,8 +6,9 @@ import pytest
 
 from plantilla.operators.erasure import marked_personal, personal_rows
 from plantilla.operators.facts import first_appearance, state_intervals
+from plantilla.operators.tables import row_hash
 from plantilla.plans.kpis import payroll_bridge
-from plantilla.plans.quality import validate_foreign_keys
+from plantilla.plans.quality import validate_foreign_keys, validate_unique
 from plantilla.sources.extracts import latest_state, read_source
 from plantilla.sources.schemas import SOURCE_SCHEMAS, TERMINATIONS
 
@@ -59,3 +60,13 @@ def test_personal_rows_are_counted_without_shuffling_their_values(spark, tables)
     now = latest_state(marked_personal(read_source(spark, tables, "absences")), ["absence_id"])
     found = exchanges(personal_rows(now, spark.range(1).selectExpr("'E1' employee_id")))
     assert found and not [x for x in found if "comments#" in x]
+
+
+def test_repeated_keys_are_found_without_shuffling_texts(spark, tables):
+    found = exchanges(validate_unique(spark, tables))
+    assert found and not [x for x in found if "comments#" in x]
+
+
+def test_row_hash_tells_where_a_null_stands(spark):
+    rows = spark.createDataFrame([("a", None), (None, "a"), ("a", None)], "x string, y string")
+    assert rows.select(row_hash(rows)).distinct().count() == 2
