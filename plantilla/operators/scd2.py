@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plantilla.operators.keys import assign_keys, assign_keys_counted, max_key
+from plantilla.operators.tables import row_hash
 
 
 @dataclass(frozen=True)
@@ -62,11 +63,11 @@ def _changed(tracked: tuple[str, ...], left: str, right: str) -> Column:
 def reject_clashing_rows(log: DataFrame, key: str, ts: str = "extracted_at") -> None:
     """Raise when one extract holds two different rows for a key; all columns count, and copies are fine.
 
-    Whole rows are compared, so a NULL that stands in another column makes a difference.
+    Whole rows are compared, by their hashes, so a NULL that stands in another column makes a difference.
     """
-    row = F.struct(*log.columns)
+    row = row_hash(log)
     ends = log.groupBy(key, ts).agg(F.min(row).alias("low"), F.max(row).alias("high"))
-    clash = ends.filter(~F.col("low").eqNullSafe(F.col("high"))).first()
+    clash = ends.filter("low <> high").first()
     if clash:
         raise ValueError(f"two different source rows for {key}={clash[0]!r} at {clash[1]}")
 
@@ -143,7 +144,8 @@ def scd2_history(log: DataFrame, spec: DimensionSpec, ts: str = "extracted_at",
     """
     key, sk = spec.natural_key, spec.surrogate_key
     reject_clashing_rows(log, key, ts)
-    rows = spec.typed(log.select(key, *spec.attributes, ts)).dropDuplicates()
+    # A copy equals the row before it, so it opens no version.
+    rows = spec.typed(log.select(key, *spec.attributes, ts))
 
     by_key = Window.partitionBy(key).orderBy(ts)
     prev = [F.lag(c).over(by_key).alias(f"_prev_{c}") for c in spec.tracked]

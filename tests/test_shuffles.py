@@ -6,9 +6,11 @@ import pytest
 
 from plantilla.operators.erasure import marked_personal, personal_rows
 from plantilla.operators.facts import first_appearance, state_intervals
+from plantilla.operators.scd2 import scd2_history
 from plantilla.operators.tables import row_hash
 from plantilla.plans.kpis import payroll_bridge
 from plantilla.plans.quality import validate_foreign_keys, validate_unique
+from plantilla.plans.warehouse import EMPLOYEE
 from plantilla.sources.extracts import latest_state, read_source
 from plantilla.sources.schemas import SOURCE_SCHEMAS, TERMINATIONS
 
@@ -70,3 +72,7 @@ def test_repeated_keys_are_found_without_shuffling_texts(spark, tables):
 def test_row_hash_tells_where_a_null_stands(spark):
     rows = spark.createDataFrame([("a", None), (None, "a"), ("a", None)], "x string, y string")
     assert rows.select(row_hash(rows)).distinct().count() == 2
+
+
+def test_a_dimension_history_needs_one_shuffle(spark, tables):
+    assert len(exchanges(scd2_history(read_source(spark, tables, "employees"), EMPLOYEE, with_keys=False))) == 1
